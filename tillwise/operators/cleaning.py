@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise import schemas
 from tillwise.config import DEFAULT, Settings
 from tillwise.functions.columns import starts_with_upper_c
+from tillwise.sources.sheets import LINES_SQL_CTE
 
 OUTCOMES = ["cancelled", "bad_quantity", "bad_price", "no_date", "kept"]
 REJECT_OUTCOMES = ["cancelled", "bad_quantity", "bad_price"]
@@ -134,3 +135,61 @@ def bucketed_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Clean lines labelled with their country bucket."""
     clean = clean_transactions(lines, settings)
     return bucket_countries(clean, top_countries(clean, settings))
+
+
+# Reference SQL (DuckDB) stating what the cleaning queries return; tests
+# compare the Spark jobs against it.
+CLEAN_SQL_CTE = LINES_SQL_CTE + """,
+clean AS (
+    SELECT coalesce(InvoiceNo, 'nan') AS InvoiceNo, coalesce(StockCode, 'nan') AS StockCode,
+           Description, Quantity, InvoiceDate, UnitPrice, CustomerID,
+           coalesce(Country, 'Unknown') AS Country, LoadedAt,
+           CAST(InvoiceDate AS DATE) AS date
+    FROM lines
+    WHERE NOT starts_with(coalesce(InvoiceNo, 'nan'), 'C')
+      AND Quantity IS NOT NULL AND Quantity >= 1
+      AND UnitPrice IS NOT NULL AND NOT isnan(UnitPrice) AND UnitPrice >= 0.01
+)"""
+
+TOP_COUNTRIES_SQL_CTE = CLEAN_SQL_CTE + """,
+country_counts AS (SELECT Country, count(*) AS n_lines FROM clean GROUP BY Country),
+top AS (
+    SELECT Country, n_lines,
+           CAST(row_number() OVER (ORDER BY n_lines DESC, Country) AS INTEGER) AS rank
+    FROM country_counts
+    QUALIFY rank <= 5
+)"""
+
+BUCKETED_SQL_CTE = TOP_COUNTRIES_SQL_CTE + """,
+bucketed AS (
+    SELECT c.*, CASE WHEN t.Country IS NOT NULL THEN c.Country ELSE 'Other' END AS Country_top
+    FROM clean c LEFT JOIN top t ON c.Country = t.Country
+)"""
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {CLEAN_SQL_CTE} SELECT * FROM clean"
+
+TOP_COUNTRIES_SQL = f"WITH {TOP_COUNTRIES_SQL_CTE} SELECT Country, n_lines, rank FROM top"
+
+BUCKET_COUNTRIES_SQL = f"WITH {BUCKETED_SQL_CTE} SELECT * FROM bucketed"
+
+CLEANING_DROP_REPORT_SQL = f"""
+WITH {LINES_SQL_CTE},
+outcomes AS (
+    SELECT CASE
+               WHEN starts_with(coalesce(InvoiceNo, 'nan'), 'C') THEN 'cancelled'
+               WHEN Quantity IS NULL OR Quantity < 1 THEN 'bad_quantity'
+               WHEN UnitPrice IS NULL OR isnan(UnitPrice) OR UnitPrice < 0.01 THEN 'bad_price'
+               WHEN InvoiceDate IS NULL THEN 'no_date'
+               ELSE 'kept' END AS outcome,
+           Quantity
+    FROM lines
+),
+names AS (
+    SELECT * FROM (VALUES ('cancelled'), ('bad_quantity'), ('bad_price'), ('no_date'),
+                          ('kept')) t(outcome)
+)
+SELECT n.outcome, count(o.outcome) AS n_lines,
+       CAST(coalesce(sum(o.Quantity), 0) AS BIGINT) AS total_quantity
+FROM names n LEFT JOIN outcomes o ON n.outcome = o.outcome
+GROUP BY n.outcome
+"""

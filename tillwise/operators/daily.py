@@ -18,7 +18,7 @@ from tillwise import schemas
 from tillwise.config import DEFAULT, Settings
 from tillwise.functions import columns as X
 from tillwise.operators.cleaning import (
-    bucketed_lines, rank_top_countries, with_country_bucket,
+    BUCKETED_SQL_CTE, bucketed_lines, rank_top_countries, with_country_bucket,
 )
 
 
@@ -164,3 +164,76 @@ def series_coverage(daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     return (per_series.withColumn("sku_dense", sku_rows >= F.lit(settings.min_obs))
             .select(*schemas.SERIES_KEY, "n_days", "first_date", "last_date", "total_qty",
                     "sku_dense"))
+
+
+# Reference SQL (DuckDB) stating what the daily-panel queries return; tests
+# compare the Spark jobs against it.
+DAILY_SQL_CTE = BUCKETED_SQL_CTE + """,
+daily_sales AS (
+    SELECT StockCode, Country_top, date, CAST(sum(Quantity) AS BIGINT) AS qty,
+           sum(UnitPrice * Quantity) / sum(Quantity) AS price
+    FROM bucketed WHERE date IS NOT NULL
+    GROUP BY StockCode, Country_top, date
+)"""
+
+FEATURES_SQL_CTE = DAILY_SQL_CTE + """,
+calendar AS (
+    SELECT *, CAST(isodow(date) - 1 AS INTEGER) AS dow, CAST(month(date) AS INTEGER) AS month,
+           CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+           ln(1 + qty) AS log_qty,
+           ln(CASE WHEN price < 1e-6 THEN 1e-6 ELSE price END) AS log_price
+    FROM daily_sales
+),
+changes AS (
+    SELECT *, coalesce(price / lag(price) OVER s - 1, 0.0) AS change
+    FROM calendar WINDOW s AS (PARTITION BY StockCode, Country_top ORDER BY date)
+),
+rolled AS (
+    SELECT *, avg(qty) OVER w AS rolling_qty_7, avg(price) OVER w AS rolling_price_7,
+           coalesce(avg(change) OVER w, 0.0) AS rolling_price_change_7,
+           count(*) OVER (PARTITION BY StockCode) AS n_obs
+    FROM changes
+    WINDOW w AS (PARTITION BY StockCode, Country_top ORDER BY date
+                 ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+),
+prepared AS (
+    SELECT StockCode, Country_top, date, qty, price, dow, month, is_weekend, rolling_qty_7,
+           rolling_price_7, rolling_price_change_7, log_qty, log_price
+    FROM rolled WHERE n_obs >= 60
+)"""
+
+DAILY_SALES_SQL = f"WITH {DAILY_SQL_CTE} SELECT * FROM daily_sales"
+
+CALENDAR_LOG_FEATURES_SQL = f"""WITH {FEATURES_SQL_CTE}
+SELECT StockCode, Country_top, date, qty, price, dow, month, is_weekend, log_qty, log_price
+FROM calendar"""
+
+ROLLING_FEATURES_SQL = f"""WITH {FEATURES_SQL_CTE}
+SELECT StockCode, Country_top, date, qty, price, rolling_qty_7, rolling_price_7,
+       rolling_price_change_7
+FROM rolled"""
+
+DENSE_SKUS_SQL = f"""WITH {DAILY_SQL_CTE}
+SELECT StockCode, count(*) AS n_obs, count(*) >= 60 AS dense
+FROM daily_sales GROUP BY StockCode"""
+
+PREPARE_DAILY_SQL = f"WITH {FEATURES_SQL_CTE} SELECT * FROM prepared"
+
+SKU_PRICE_STATS_SQL_CTE = FEATURES_SQL_CTE + """,
+sku_stats AS (
+    SELECT StockCode, min(price) AS hist_min_price, max(price) AS hist_max_price,
+           median(price) AS median_price
+    FROM prepared GROUP BY StockCode
+)"""
+
+SKU_PRICE_STATS_SQL = f"WITH {SKU_PRICE_STATS_SQL_CTE} SELECT * FROM sku_stats"
+
+SERIES_COVERAGE_SQL = f"""WITH {DAILY_SQL_CTE},
+series AS (
+    SELECT StockCode, Country_top, count(*) AS n_days, min(date) AS first_date,
+           max(date) AS last_date, CAST(sum(qty) AS BIGINT) AS total_qty
+    FROM daily_sales GROUP BY StockCode, Country_top
+)
+SELECT StockCode, Country_top, n_days, first_date, last_date, total_qty,
+       sum(n_days) OVER (PARTITION BY StockCode) >= 60 AS sku_dense
+FROM series"""

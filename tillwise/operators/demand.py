@@ -18,6 +18,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 from tillwise import schemas
 from tillwise.config import DEFAULT, Settings
 from tillwise.functions import columns as X
-from tillwise.operators.split import complete_rows, holdout_rows, train_rows
+from tillwise.operators.split import (
+    CUTOFF_SQL_CTE, complete_rows, holdout_rows, train_rows,
+)
 
 PREDICTION = "pred_log_qty"
 _FEATURES_VEC = "_m_features"
@@ -161,15 +164,24 @@ class DemandModel:
 
 def fit_demand_model(daily: DataFrame, cutoff: dt.date | None,
                      settings: Settings = DEFAULT) -> DemandModel:
-    """Fit on complete rows on or before the cutoff; measure MAE on the holdout."""
-    rows = complete_rows(daily)
-    train = train_rows(rows, cutoff)
-    countries = category_list(rows)
-    scaling = scaling_values(train)
-    pipeline = Pipeline(stages=encoding_stages(scaling, countries) + [regressor(settings)])
-    fitted = pipeline.fit(train)
-    model = DemandModel(fitted, countries, scaling, cutoff)
-    model.mae = mae_value(predict(model, holdout_rows(rows, cutoff)))
+    """Fit on complete rows on or before the cutoff; measure MAE on the holdout.
+
+    The complete rows are persisted (memory, spilling to disk) only while the
+    model is built: the category, scaling, fitting and error passes then read
+    the daily panel once instead of recomputing it from raw lines. Cached
+    blocks lost with an executor are recomputed from lineage.
+    """
+    rows = complete_rows(daily).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = train_rows(rows, cutoff)
+        countries = category_list(rows)
+        scaling = scaling_values(train)
+        pipeline = Pipeline(stages=encoding_stages(scaling, countries) + [regressor(settings)])
+        fitted = pipeline.fit(train)
+        model = DemandModel(fitted, countries, scaling, cutoff)
+        model.mae = mae_value(predict(model, holdout_rows(rows, cutoff)))
+    finally:
+        rows.unpersist()
     return model
 
 
@@ -252,3 +264,49 @@ def load_model(spark: SparkSession, path: str) -> DemandModel:
     scaling = [tuple(x) for x in json.loads(meta["scaling_json"])]
     return DemandModel(pipeline, list(meta["countries"] or []), scaling, cutoff,
                        meta["mae_log_qty_holdout"])
+
+
+# Reference SQL (DuckDB) stating what the model-input queries return; tests
+# compare the Spark jobs against it.
+SCALING_SQL_CTE = CUTOFF_SQL_CTE + """,
+train AS (SELECT * FROM complete WHERE side = 'train'),
+scaling AS (
+    SELECT 'log_price' AS feature, avg(log_price) AS mean, stddev_pop(log_price) AS std FROM train
+    UNION ALL SELECT 'rolling_qty_7', avg(rolling_qty_7), stddev_pop(rolling_qty_7) FROM train
+    UNION ALL SELECT 'rolling_price_7', avg(rolling_price_7), stddev_pop(rolling_price_7) FROM train
+    UNION ALL SELECT 'rolling_price_change_7', avg(rolling_price_change_7),
+                     stddev_pop(rolling_price_change_7) FROM train
+    UNION ALL SELECT 'dow', avg(dow), stddev_pop(dow) FROM train
+    UNION ALL SELECT 'month', avg(month), stddev_pop(month) FROM train
+    UNION ALL SELECT 'is_weekend', avg(is_weekend), stddev_pop(is_weekend) FROM train
+),
+scales AS (SELECT feature, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS scale
+           FROM scaling),
+categories AS (
+    SELECT Country_top, CAST(row_number() OVER (ORDER BY Country_top) - 1 AS INTEGER) AS position
+    FROM (SELECT DISTINCT Country_top FROM prepared WHERE Country_top IS NOT NULL)
+)"""
+
+FEATURE_SCALING_STATS_SQL = f"WITH {SCALING_SQL_CTE} SELECT * FROM scales"
+
+COUNTRY_CATEGORIES_SQL = f"WITH {SCALING_SQL_CTE} SELECT * FROM categories"
+
+ENCODED_FEATURES_SQL = f"""WITH {SCALING_SQL_CTE},
+m AS (SELECT map(list(feature), list(mean)) AS mean, map(list(feature), list(scale)) AS scale
+      FROM scales),
+cats AS (SELECT list(Country_top ORDER BY position) AS labels FROM categories)
+SELECT c.StockCode, c.Country_top, c.date, c.side,
+       list_concat(
+           [(c.log_price - m.mean['log_price']) / m.scale['log_price'],
+            (c.rolling_qty_7 - m.mean['rolling_qty_7']) / m.scale['rolling_qty_7'],
+            (c.rolling_price_7 - m.mean['rolling_price_7']) / m.scale['rolling_price_7'],
+            (c.rolling_price_change_7 - m.mean['rolling_price_change_7'])
+                / m.scale['rolling_price_change_7'],
+            (c.dow - m.mean['dow']) / m.scale['dow'],
+            (c.month - m.mean['month']) / m.scale['month'],
+            (c.is_weekend - m.mean['is_weekend']) / m.scale['is_weekend']],
+           list_transform(cats.labels,
+                          lambda x: CASE WHEN x = c.Country_top THEN 1.0 ELSE 0.0 END)::DOUBLE[]
+       ) AS features,
+       c.log_qty
+FROM complete c, m, cats"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwise import schemas
 from tillwise.config import DEFAULT, Settings
 from tillwise.functions import columns as X
+from tillwise.operators.daily import SKU_PRICE_STATS_SQL_CTE
 from tillwise.operators.demand import with_demand_at
 
 STATS_COLUMNS = ["hist_min_price", "hist_max_price", "median_price"]
@@ -143,3 +144,30 @@ def what_if_demand(context: DataFrame, proposals: DataFrame, scorer) -> DataFram
     joined = priced.join(context.select(*schemas.DAILY_COLUMNS), schemas.SERIES_KEY, "inner")
     scored = with_demand_at(scorer, joined, F.col("recommended_price"), "pred_qty")
     return scored.select("proposal_id", *schemas.SERIES_KEY, "recommended_price", "pred_qty")
+
+
+# Reference SQL (DuckDB) stating what the context and grid queries return;
+# tests compare the Spark jobs against it.
+CONTEXT_SQL_CTE = SKU_PRICE_STATS_SQL_CTE + """,
+context AS (
+    SELECT p.*, s.hist_min_price, s.hist_max_price, s.median_price
+    FROM prepared p LEFT JOIN sku_stats s ON p.StockCode = s.StockCode
+    QUALIFY row_number() OVER (PARTITION BY p.StockCode, p.Country_top ORDER BY p.date DESC) = 1
+),
+bounds AS (
+    SELECT StockCode, Country_top, median_price,
+           CASE WHEN hist_min_price * 0.8 < 1e-6 THEN 1e-6 ELSE hist_min_price * 0.8 END AS lo,
+           hist_max_price * 1.2 AS hi_raw
+    FROM context WHERE hist_min_price IS NOT NULL AND hist_max_price IS NOT NULL
+),
+grid AS (
+    SELECT b.StockCode, b.Country_top, CAST(i AS INTEGER) AS grid_idx,
+           CASE WHEN i = 24 THEN greatest(b.lo, b.hi_raw)
+                ELSE b.lo + i * ((greatest(b.lo, b.hi_raw) - b.lo) / 24) END AS candidate_price,
+           b.median_price * 0.6 AS unit_cost
+    FROM bounds b, range(0, 25) r(i)
+)"""
+
+LATEST_CONTEXT_SQL = f"WITH {CONTEXT_SQL_CTE} SELECT * FROM context"
+
+PRICE_GRID_SQL = f"WITH {CONTEXT_SQL_CTE} SELECT * FROM grid"

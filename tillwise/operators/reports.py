@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.functions import columns as X
+from tillwise.operators.cleaning import BUCKETED_SQL_CTE, CLEAN_SQL_CTE
+from tillwise.operators.daily import FEATURES_SQL_CTE
+from tillwise.operators.split import CUTOFF_SQL_CTE
 
 DAY_MICROS = 86_400_000_000
 
@@ -174,3 +177,97 @@ def proposal_validation(proposals: DataFrame, daily: DataFrame, cutoff) -> DataF
         F.coalesce(F.col("_n_hold"), F.lit(0)).cast("bigint").alias("n_holdout_rows"),
         mine.isNull().alias("price_missing"),
         conflicting.alias("conflicting"))
+
+
+# Reference SQL (DuckDB) stating what the reports return; tests compare the
+# Spark jobs against it.
+LATE_ARRIVAL_REPORT_SQL = """
+WITH lagged AS (
+    SELECT CAST(LoadedAt AS TIMESTAMP) AS LoadedAt,
+           epoch_us(CAST(LoadedAt AS TIMESTAMP)) - epoch_us(CAST(InvoiceDate AS TIMESTAMP)) AS lag
+    FROM retail_lines WHERE InvoiceDate IS NOT NULL
+)
+SELECT CAST(LoadedAt AS DATE) AS arrival_date, count(*) AS n_lines,
+       count(*) FILTER (WHERE lag > 259200000000) AS n_late,
+       max(lag) / 3.6e9 AS max_lag_hours,
+       count(*) FILTER (WHERE lag < 0) AS n_negative
+FROM lagged GROUP BY 1"""
+
+TOP_SKUS_BY_REVENUE_SQL = f"""WITH {CLEAN_SQL_CTE},
+per_sku AS (
+    SELECT StockCode, sum(UnitPrice * Quantity) AS revenue,
+           CAST(sum(Quantity) AS BIGINT) AS units, count(DISTINCT InvoiceNo) AS n_invoices
+    FROM clean WHERE date IS NOT NULL GROUP BY StockCode
+)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, StockCode) AS INTEGER) AS rank,
+       StockCode, revenue, units, n_invoices
+FROM per_sku QUALIFY rank <= 20"""
+
+APPROX_TOP_SKUS_BY_UNITS_SQL = f"""WITH {CLEAN_SQL_CTE},
+per_sku AS (
+    SELECT StockCode, CAST(sum(Quantity) AS BIGINT) AS approx_units
+    FROM clean WHERE date IS NOT NULL GROUP BY StockCode
+)
+SELECT CAST(row_number() OVER (ORDER BY approx_units DESC, StockCode) AS INTEGER) AS rank,
+       StockCode, approx_units
+FROM per_sku QUALIFY rank <= 20"""
+
+COUNTRY_DAILY_REVENUE_SQL = f"""WITH {BUCKETED_SQL_CTE}
+SELECT Country_top, date, count(*) AS n_lines, CAST(sum(Quantity) AS BIGINT) AS units,
+       sum(UnitPrice * Quantity) AS revenue, count(DISTINCT InvoiceNo) AS n_invoices
+FROM bucketed WHERE date IS NOT NULL GROUP BY Country_top, date"""
+
+DUPLICATE_LINE_REPORT_SQL = """
+WITH tagged AS (
+    SELECT InvoiceNo, StockCode, Description, CAST(Quantity AS BIGINT) AS Quantity,
+           CAST(InvoiceDate AS TIMESTAMP) AS InvoiceDate, UnitPrice, CustomerID, Country,
+           'retail_lines' AS sheet
+    FROM retail_lines
+    UNION ALL
+    SELECT Invoice, StockCode, Description, CAST(Quantity AS BIGINT),
+           strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S'), Price, Customer_ID, Country,
+           'retail_lines_legacy'
+    FROM retail_lines_legacy
+)
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       count(*) AS n_copies, CAST(count(DISTINCT sheet) AS INTEGER) AS n_sheets
+FROM tagged
+GROUP BY InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+HAVING count(*) >= 2"""
+
+SKU_PRICE_ELASTICITY_SQL = f"""WITH {FEATURES_SQL_CTE},
+m AS (
+    SELECT StockCode, count(*) AS n_obs, covar_pop(log_price, log_qty) AS cov,
+           var_pop(log_price) AS vx, var_pop(log_qty) AS vy
+    FROM prepared GROUP BY StockCode
+)
+SELECT StockCode, n_obs,
+       CASE WHEN vx > 0 THEN cov / vx END AS slope,
+       CASE WHEN vx > 0 AND vy > 0 THEN cov * cov / (vx * vy) WHEN vx > 0 THEN 0.0 END AS r2
+FROM m"""
+
+KPI_OVERVIEW_SQL = f"""WITH {CUTOFF_SQL_CTE}
+SELECT (SELECT count(*) FROM lines) AS lines_in,
+       (SELECT count(*) FROM clean) AS lines_clean,
+       (SELECT sum(UnitPrice * Quantity) FROM clean WHERE date IS NOT NULL) AS revenue,
+       (SELECT CAST(sum(Quantity) AS BIGINT) FROM clean WHERE date IS NOT NULL) AS units,
+       (SELECT count(DISTINCT StockCode) FROM prepared) AS n_skus,
+       (SELECT count(*) FROM (SELECT DISTINCT StockCode, Country_top FROM prepared)) AS n_series,
+       (SELECT min(date) FROM prepared) AS first_date,
+       (SELECT max(date) FROM prepared) AS last_date,
+       (SELECT cutoff_date FROM cutoff) AS cutoff_date"""
+
+PROPOSAL_VALIDATION_SQL = f"""WITH {CUTOFF_SQL_CTE}
+SELECT p.proposal_id,
+       EXISTS (SELECT 1 FROM prepared d WHERE d.StockCode = p.StockCode) AS known_sku,
+       EXISTS (SELECT 1 FROM prepared d
+               WHERE d.StockCode = p.StockCode AND d.Country_top = p.Country_top) AS known_series,
+       (SELECT count(*) FROM prepared d, cutoff c
+        WHERE d.StockCode = p.StockCode AND d.Country_top = p.Country_top
+          AND d.date > c.cutoff_date) AS n_holdout_rows,
+       p.recommended_price IS NULL AS price_missing,
+       coalesce(EXISTS (SELECT 1 FROM price_proposals o
+               WHERE o.StockCode = p.StockCode AND o.Country_top = p.Country_top
+                 AND o.proposal_id <> p.proposal_id AND o.recommended_price IS NOT NULL
+                 AND o.recommended_price <> p.recommended_price), false) AS conflicting
+FROM price_proposals p"""

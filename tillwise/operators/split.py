@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.config import DEFAULT, Settings
+from tillwise.operators.daily import FEATURES_SQL_CTE
 
 
 def holdout_cutoff(daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -75,3 +76,31 @@ def time_split_counts(daily: DataFrame, cutoff: dt.date | None) -> DataFrame:
         f"'{s}', {s}_rows, {s}_dates, {s}_series, {s}_skus" for s in ("train", "holdout"))
     return rows.agg(*aggs).selectExpr(
         f"stack(2, {stack}) as (side, n_rows, n_dates, n_series, n_skus)")
+
+
+# Reference SQL (DuckDB) stating what the split queries return; tests compare
+# the Spark jobs against it.
+CUTOFF_SQL_CTE = FEATURES_SQL_CTE + """,
+cutoff AS (
+    SELECT max(date) AS last_date, CAST(max(date) - 56 AS DATE) AS cutoff_date
+    FROM prepared HAVING max(date) IS NOT NULL
+),
+complete AS (
+    SELECT p.*, CASE WHEN p.date <= c.cutoff_date THEN 'train' ELSE 'holdout' END AS side
+    FROM prepared p, cutoff c
+    WHERE log_qty IS NOT NULL AND log_price IS NOT NULL AND rolling_qty_7 IS NOT NULL
+      AND rolling_price_7 IS NOT NULL AND rolling_price_change_7 IS NOT NULL
+      AND dow IS NOT NULL AND month IS NOT NULL AND is_weekend IS NOT NULL
+      AND Country_top IS NOT NULL
+)"""
+
+HOLDOUT_CUTOFF_SQL = f"WITH {CUTOFF_SQL_CTE} SELECT last_date, cutoff_date FROM cutoff"
+
+TIME_SPLIT_SQL = f"""WITH {CUTOFF_SQL_CTE},
+sides AS (SELECT * FROM (VALUES ('train'), ('holdout')) t(side))
+SELECT s.side, count(c.side) AS n_rows, count(DISTINCT c.date) AS n_dates,
+       count(DISTINCT CASE WHEN c.side IS NOT NULL THEN (c.StockCode, c.Country_top) END)
+           AS n_series,
+       count(DISTINCT c.StockCode) AS n_skus
+FROM sides s LEFT JOIN complete c ON s.side = c.side
+GROUP BY s.side"""

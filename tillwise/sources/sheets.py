@@ -129,3 +129,41 @@ def standardise_frame(df: DataFrame) -> DataFrame:
     for name in df.columns:
         mapping.setdefault(normalise_header(name), name)
     return df.select(*[_standard_column(df, mapping.get(f.name), f) for f in schemas.LINES.fields])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what union_sheets returns; tests compare the Spark job against it.
+LINES_SQL_CTE = """lines AS (
+    SELECT InvoiceNo, StockCode, Description, CAST(Quantity AS BIGINT) AS Quantity,
+           CAST(InvoiceDate AS TIMESTAMP) AS InvoiceDate, UnitPrice, CustomerID, Country,
+           CAST(LoadedAt AS TIMESTAMP) AS LoadedAt
+    FROM retail_lines
+    UNION ALL
+    SELECT Invoice, StockCode, Description, CAST(Quantity AS BIGINT),
+           strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S'), Price, Customer_ID, Country,
+           CAST(NULL AS TIMESTAMP)
+    FROM retail_lines_legacy
+)"""
+
+UNION_SHEETS_SQL = f"WITH {LINES_SQL_CTE} SELECT * FROM lines"
+
+CHECK_REQUIRED_COLUMNS_SQL = """
+WITH headers AS (
+    SELECT table_name,
+           CASE trim(column_name)
+               WHEN 'Invoice' THEN 'InvoiceNo' WHEN 'Price' THEN 'UnitPrice'
+               WHEN 'Customer ID' THEN 'CustomerID' WHEN 'Customer_ID' THEN 'CustomerID'
+               ELSE trim(column_name) END AS column_name
+    FROM information_schema.columns
+    WHERE table_name IN ('retail_lines', 'retail_lines_legacy')
+),
+required AS (
+    SELECT * FROM (VALUES ('InvoiceNo'), ('StockCode'), ('Description'), ('Quantity'),
+                          ('InvoiceDate'), ('UnitPrice'), ('CustomerID'), ('Country')) t(column_name)
+),
+tables AS (SELECT * FROM (VALUES ('retail_lines'), ('retail_lines_legacy')) t(table_name))
+SELECT t.table_name, r.column_name,
+       EXISTS (SELECT 1 FROM headers h
+               WHERE h.table_name = t.table_name AND h.column_name = r.column_name) AS present
+FROM tables t, required r
+"""
