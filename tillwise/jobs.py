@@ -22,7 +22,12 @@ from tillwise.operators import demand as M
 from tillwise.operators import pricing as P
 from tillwise.operators import reports as R
 from tillwise.operators import split as SP
+from tillwise.plans import optimization as RUN
+from tillwise.plans import workbooks as WB
+from tillwise.plans.prepare import read_daily
+from tillwise.session import work_folder
 from tillwise.sources import files
+from tillwise.sources import workbooks as W
 from tillwise.sources.sheets import (
     check_required_columns as _check_required, invoice_sheets, read_sheet,
     union_sheets as _union_sheets,
@@ -335,3 +340,40 @@ def proposal_validation(spark: SparkSession, source_dir: str,
                         settings: Settings = DEFAULT) -> DataFrame:
     daily, cutoff = _daily_and_cutoff(spark, source_dir, settings)
     return R.proposal_validation(proposals_of(spark, source_dir), daily, cutoff)
+
+
+# -- workbooks --------------------------------------------------------------
+
+def _uploads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return WB.read_uploads(spark, f"{source_dir.rstrip('/')}/workbook_uploads.parquet")
+
+
+def workbook_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.validation_report(W.decode_uploads(_uploads(spark, source_dir)))
+
+
+def ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode every upload into a fresh lines table (rejects quarantined); return the lines."""
+    out_dir = work_folder(spark, "workbooks")
+    paths = WB.ingest_uploads(spark, _uploads(spark, source_dir), out_dir)
+    return WB.read_workbook_lines(spark, paths.lines)
+
+
+def prepare_from_workbooks(spark: SparkSession, source_dir: str,
+                           settings: Settings = DEFAULT) -> DataFrame:
+    """Daily panel prepared from the accepted uploads (stored with its SKU statistics)."""
+    out_dir = work_folder(spark, "workbooks")
+    paths = WB.prepare_from_uploads(spark, _uploads(spark, source_dir), out_dir, settings)
+    return read_daily(spark, paths.daily)
+
+
+# -- full runs --------------------------------------------------------------
+
+def run_price_optimization(spark: SparkSession, source_dir: str,
+                           settings: Settings = DEFAULT) -> DataFrame:
+    return RUN.run_price_optimization(spark, source_dir, settings)
+
+
+def resume_price_optimization(spark: SparkSession, source_dir: str,
+                              settings: Settings = DEFAULT) -> DataFrame:
+    return RUN.resume_price_optimization(spark, source_dir, settings)
