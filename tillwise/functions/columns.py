@@ -101,3 +101,12 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col(start), col(end))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal with exactly this wall-clock time.
+
+    Built from text so that no time zone (Python's or the session's) shifts it.
+    """
+    text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.to_timestamp_ntz(F.lit(text), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))

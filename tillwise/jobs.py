@@ -22,6 +22,7 @@ from tillwise.operators import demand as M
 from tillwise.operators import pricing as P
 from tillwise.operators import reports as R
 from tillwise.operators import split as SP
+from tillwise.plans import incremental as INC
 from tillwise.plans import optimization as RUN
 from tillwise.plans import workbooks as WB
 from tillwise.plans.prepare import read_daily
@@ -377,3 +378,25 @@ def run_price_optimization(spark: SparkSession, source_dir: str,
 def resume_price_optimization(spark: SparkSession, source_dir: str,
                               settings: Settings = DEFAULT) -> DataFrame:
     return RUN.resume_price_optimization(spark, source_dir, settings)
+
+
+# -- incremental panel -------------------------------------------------------
+
+def panel_store(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
+                root: str | None = None, batch_days: int = 90) -> INC.DailyPanelStore:
+    """A stored panel initialised from the legacy sheet and caught up on the current one."""
+    current, legacy = invoice_sheets(source_dir)
+    store = INC.DailyPanelStore(spark, root or work_folder(spark, "panel"), settings)
+    store.initialise(read_sheet(spark, legacy))
+    store.catch_up(read_sheet(spark, current), batch_days=batch_days)
+    return store
+
+
+def upsert_daily_features(spark: SparkSession, source_dir: str,
+                          settings: Settings = DEFAULT) -> DataFrame:
+    return panel_store(spark, source_dir, settings).daily()
+
+
+def upsert_sku_stats(spark: SparkSession, source_dir: str,
+                     settings: Settings = DEFAULT) -> DataFrame:
+    return panel_store(spark, source_dir, settings).sku_stats()

@@ -27,6 +27,11 @@ def struct(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def with_fields(base: T.StructType, spec: str) -> T.StructType:
+    """A new StructType: base's fields followed by those of spec."""
+    return T.StructType(list(base.fields) + list(struct(spec).fields))
+
+
 # The eight columns every invoice sheet must provide, in this order.
 REQUIRED_COLUMNS = [
     "InvoiceNo", "StockCode", "Description", "Quantity",
