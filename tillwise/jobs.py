@@ -26,7 +26,7 @@ from tillwise.plans import incremental as INC
 from tillwise.plans import optimization as RUN
 from tillwise.plans import workbooks as WB
 from tillwise.plans.prepare import read_daily
-from tillwise.session import work_folder
+from tillwise.session import checkpoint_root, work_folder
 from tillwise.sources import files
 from tillwise.sources import workbooks as W
 from tillwise.sources.sheets import (
@@ -49,8 +49,35 @@ def proposals_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.read_price_proposals(spark, f"{source_dir.rstrip('/')}/price_proposals.parquet")
 
 
+_PANELS: dict[tuple, DataFrame] = {}
+
+
+def _session_key(spark: SparkSession, source_dir: str, settings: Settings) -> tuple:
+    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), settings)
+
+
 def daily_of(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return D.prepare_daily(lines_of(spark, source_dir), settings)
+    """The prepared daily panel, built once per session, source folder and settings.
+
+    It is checkpointed (written to the shared checkpoint folder, lineage cut),
+    so the many jobs built on it read the panel instead of re-reading raw
+    lines, and a lost executor costs a re-read, not a recomputation. The
+    checkpoint keeps the panel's partitioning by StockCode. Call
+    ``forget_session_results`` after the source tables change.
+    """
+    key = _session_key(spark, source_dir, settings)
+    panel = _PANELS.get(key)
+    if panel is None:
+        checkpoint_root(spark)
+        panel = D.prepare_daily(lines_of(spark, source_dir), settings).checkpoint(eager=True)
+        _PANELS[key] = panel
+    return panel
+
+
+def forget_session_results() -> None:
+    """Drop the per-session panels and models (e.g. after the source tables change)."""
+    _PANELS.clear()
+    _MODELS.clear()
 
 
 # -- preparation ------------------------------------------------------------
@@ -157,9 +184,8 @@ def sku_price_elasticity(spark: SparkSession, source_dir: str,
 
 def kpi_overview(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     lines = lines_of(spark, source_dir)
-    clean = C.clean_transactions(lines, settings)
     daily = D.prepare_daily(lines, settings)
-    return R.kpi_overview(lines, clean, daily, settings.holdout_days)
+    return R.kpi_overview(lines, daily, settings.holdout_days, settings)
 
 
 # -- time split and model inputs --------------------------------------------
@@ -206,7 +232,7 @@ _MODELS: dict[tuple, M.DemandModel] = {}
 def demand_model(spark: SparkSession, source_dir: str,
                  settings: Settings = DEFAULT) -> M.DemandModel:
     """The fitted model for a source folder and settings, fitted once per session."""
-    key = (id(spark.sparkContext), source_dir.rstrip("/"), settings)
+    key = _session_key(spark, source_dir, settings)
     model = _MODELS.get(key)
     if model is None:
         daily, cutoff = _daily_and_cutoff(spark, source_dir, settings)
@@ -250,6 +276,11 @@ def holdout_error_by_country(spark: SparkSession, source_dir: str,
     return M.holdout_error_by_country(_scored_holdout(spark, source_dir, settings))
 
 
+def holdout_error_by_sku(spark: SparkSession, source_dir: str,
+                         settings: Settings = DEFAULT) -> DataFrame:
+    return M.holdout_error_by_sku(_scored_holdout(spark, source_dir, settings))
+
+
 # -- pricing ----------------------------------------------------------------
 
 def _context(spark, source_dir, settings) -> DataFrame:
@@ -287,6 +318,13 @@ def recommendation_summary_by_country(spark: SparkSession, source_dir: str,
     return P.recommendation_summary_by_country(recommend_prices(spark, source_dir, settings))
 
 
+def recommendation_price_moves(spark: SparkSession, source_dir: str,
+                               settings: Settings = DEFAULT) -> DataFrame:
+    model = demand_model(spark, source_dir, settings)
+    context = _context(spark, source_dir, settings)
+    return P.recommendation_price_moves(context, P.recommend_prices(context, model, settings))
+
+
 def what_if_demand(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     model = demand_model(spark, source_dir, settings)
     return P.what_if_demand(_context(spark, source_dir, settings),

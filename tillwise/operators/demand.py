@@ -237,6 +237,16 @@ def holdout_error_by_country(scored_holdout: DataFrame) -> DataFrame:
     )
 
 
+def holdout_error_by_sku(scored_holdout: DataFrame) -> DataFrame:
+    """Holdout error per SKU, to find the products the global model fits worst."""
+    return scored_holdout.groupBy("StockCode").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.abs(F.col(schemas.TARGET) - F.col(PREDICTION))).alias("mae"),
+        F.sum("qty").cast("bigint").alias("actual_qty"),
+        F.sum(X.qty_from_log(PREDICTION)).alias("predicted_qty"),
+    )
+
+
 def score_daily_demand(model, rows: DataFrame) -> DataFrame:
     scored = predict(model, rows)
     return scored.select("StockCode", "Country_top", "date", schemas.TARGET, PREDICTION,

@@ -134,6 +134,19 @@ def recommendation_summary_by_country(recos: DataFrame) -> DataFrame:
     )
 
 
+def recommendation_price_moves(context: DataFrame, recos: DataFrame) -> DataFrame:
+    """Per series: the latest observed price, the recommendation, their ratio and direction."""
+    joined = recos.select(*schemas.SERIES_KEY, "recommended_price").join(
+        context.select(*schemas.SERIES_KEY, "date", "price"), schemas.SERIES_KEY, "inner")
+    ratio = X.safe_ratio("recommended_price", "price")
+    direction = (F.when(F.col("recommended_price") > F.col("price"), F.lit("up"))
+                 .when(F.col("recommended_price") < F.col("price"), F.lit("down"))
+                 .otherwise(F.lit("same")))
+    return joined.select(*schemas.SERIES_KEY, F.col("date").alias("context_date"),
+                         F.col("price").alias("latest_price"), "recommended_price",
+                         ratio.alias("price_ratio"), direction.alias("direction"))
+
+
 def what_if_demand(context: DataFrame, proposals: DataFrame, scorer) -> DataFrame:
     """Each proposal's series context scored at the proposed price.
 

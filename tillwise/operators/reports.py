@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import schemas
+from tillwise.config import DEFAULT, Settings
 from tillwise.functions import columns as X
+from tillwise.operators import cleaning as C
 from tillwise.operators.cleaning import BUCKETED_SQL_CTE, CLEAN_SQL_CTE
 from tillwise.operators.daily import FEATURES_SQL_CTE
 from tillwise.operators.split import CUTOFF_SQL_CTE
@@ -125,21 +127,27 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
     return out.agg(*[F.max(c).alias(c) for c in out.columns])
 
 
-def kpi_overview(lines: DataFrame, clean: DataFrame, daily: DataFrame,
-                 cutoff_days: int) -> DataFrame:
-    """Headline counts in one row: lines read and kept, revenue, units, panel size and dates."""
-    dated = F.col("date").isNotNull()
-    li = lines.agg(F.count(F.lit(1)).alias("lines_in"))
-    cl = clean.agg(
-        F.count(F.lit(1)).alias("lines_clean"),
-        F.sum(F.when(dated, F.col("UnitPrice") * F.col("Quantity"))).alias("revenue"),
-        F.sum(F.when(dated, F.col("Quantity"))).cast("bigint").alias("units"))
+def kpi_overview(lines: DataFrame, daily: DataFrame, cutoff_days: int,
+                 settings: Settings = DEFAULT) -> DataFrame:
+    """Headline counts in one row: lines read and kept, revenue, units, panel size and dates.
+
+    Line counts, revenue and units come from one conditional aggregate over
+    the lines (one scan); panel figures from one aggregate over the daily table.
+    """
+    filled = C.fill_missing_keys(lines)
+    kept = C.passes_cleaning(settings)
+    kept_dated = kept & F.col("InvoiceDate").isNotNull()
+    li = filled.agg(
+        F.count(F.lit(1)).alias("lines_in"),
+        F.count(F.when(kept, F.lit(1))).alias("lines_clean"),
+        F.sum(F.when(kept_dated, F.col("UnitPrice") * F.col("Quantity"))).alias("revenue"),
+        F.sum(F.when(kept_dated, F.col("Quantity"))).cast("bigint").alias("units"))
     dl = daily.agg(
         F.count_distinct("StockCode").alias("n_skus"),
         F.count_distinct(F.struct(*schemas.SERIES_KEY)).alias("n_series"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
-    out = combine_single_rows(li, cl, dl)
+    out = combine_single_rows(li, dl)
     return out.select(
         F.coalesce("lines_in", F.lit(0)).cast("bigint").alias("lines_in"),
         F.coalesce("lines_clean", F.lit(0)).cast("bigint").alias("lines_clean"),
