@@ -243,11 +243,11 @@ def demand_model(spark: SparkSession, source_dir: str,
 
 def train_demand_model(spark: SparkSession, source_dir: str,
                        settings: Settings = DEFAULT, model_dir: str | None = None) -> DataFrame:
-    """Fit (or reuse) the model, optionally save it with its metadata, return the metadata row."""
+    """Fit (or reuse) the model, save it with its metadata, return the saved metadata row."""
     model = demand_model(spark, source_dir, settings)
-    if model_dir is not None:
-        M.save_model(model, model_dir)
-    return model.metadata(spark)
+    model_dir = model_dir or work_folder(spark, "models")
+    M.save_model(model, model_dir)
+    return spark.read.schema(schemas.MODEL_METADATA).json(f"{model_dir}/metadata")
 
 
 def _complete_rows_and_model(spark, source_dir, settings):
@@ -370,9 +370,14 @@ def uplift_by_series(spark: SparkSession, source_dir: str, settings: Settings =
 
 def backtest_price_proposals(spark: SparkSession, source_dir: str,
                              settings: Settings = DEFAULT) -> DataFrame:
+    """Backtest the proposals; scored rows go to CSV and the summary to JSON, read back."""
     model = demand_model(spark, source_dir, settings)
     attached = attach_recommendations(spark, source_dir, settings)
-    return B.backtest_summary(B.backtest_rows(attached, model, settings))
+    out_dir = work_folder(spark, "proposal_backtest")
+    files.write_csv(B.backtest_rows(attached, model, settings), f"{out_dir}/rows")
+    rows = spark.read.schema(schemas.BACKTEST_ROWS).option("header", True).csv(f"{out_dir}/rows")
+    files.write_json_record(B.backtest_summary(rows), f"{out_dir}/summary")
+    return spark.read.schema(schemas.BACKTEST_SUMMARY).json(f"{out_dir}/summary")
 
 
 def proposal_validation(spark: SparkSession, source_dir: str,

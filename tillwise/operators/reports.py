@@ -90,8 +90,7 @@ def sku_price_elasticity(daily: DataFrame) -> DataFrame:
     vx_pos = F.col("_vx") > F.lit(0.0)
     slope = F.when(vx_pos, F.col("_cov") / F.col("_vx"))
     r2 = F.when(vx_pos & (F.col("_vy") > F.lit(0.0)),
-                F.col("_cov") * F.col("_cov") / (F.col("_vx") * F.col("_vy"))) \
-        .when(vx_pos, F.lit(0.0))
+                F.col("_cov") * F.col("_cov") / (F.col("_vx") * F.col("_vy")))
     return per_sku.select("StockCode", "n_obs", slope.alias("slope"), r2.alias("r2"))
 
 
@@ -251,7 +250,7 @@ m AS (
 )
 SELECT StockCode, n_obs,
        CASE WHEN vx > 0 THEN cov / vx END AS slope,
-       CASE WHEN vx > 0 AND vy > 0 THEN cov * cov / (vx * vy) WHEN vx > 0 THEN 0.0 END AS r2
+       CASE WHEN vx > 0 AND vy > 0 THEN cov * cov / (vx * vy) END AS r2
 FROM m"""
 
 KPI_OVERVIEW_SQL = f"""WITH {CUTOFF_SQL_CTE}
