@@ -10,14 +10,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_prepare_plan_is_jvm_only_and_pushes_filters(spark):
+def test_rollup_scan_pushes_filters_and_prunes_columns(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    lines = jobs.lines_of(spark, sf_dir("sf0.001"))
+    plan = _plan(jobs.D.country_day_partials(jobs.C.clean_transactions(lines)))
+    assert "GreaterThanOrEqual(Quantity,1)" in plan and "GreaterThanOrEqual(UnitPrice,0.01)" in plan
+    assert "Description" not in plan and "CustomerID" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_prepare_plan_is_jvm_only_with_one_shuffle_after_the_rollup(spark):
     df = jobs.D.prepare_daily(jobs.lines_of(spark, sf_dir("sf0.001")))
     plan = _plan(df)
     assert not any(node in plan for node in PYTHON_NODES)
-    assert "PushedFilters: [IsNotNull(Quantity), GreaterThanOrEqual(Quantity,1)" in plan or \
-        "GreaterThanOrEqual(Quantity,1)" in plan
-    hashed = plan.count("Exchange hashpartitioning")
-    assert hashed <= 3, plan
+    # One repartition of the partials by SKU, one tiny per-country count.
+    assert plan.count("Exchange hashpartitioning") <= 2, plan
+    assert plan.count("Sort [") == 1, plan
 
 
 def test_price_search_plan_is_jvm_only(spark):

@@ -1,12 +1,13 @@
 """The daily SKU-by-country-bucket panel and its features.
 
-Plan shape: the country ranking is a per-country count over a narrow scan
-(partial aggregates of a few rows per task), broadcast as at most k rows.
-Clean lines are bucketed map-side and rolled up with map-side combining, so
-a best-selling SKU or a dominant country never concentrates raw lines in one
-task. The resulting daily table (bounded by dates x buckets per SKU) is
-hash-partitioned by StockCode once, and every later window and per-SKU
-aggregate reuses that partitioning.
+Plan shape: clean lines are rolled up once, with map-side partial
+aggregation, to (StockCode, Country, date) partials - so a best-selling SKU
+or a dominant country never concentrates raw lines in one task - and the
+partials are checkpointed to the shared checkpoint folder. The country
+ranking and the bucketed daily rollup both read that small table, so the
+raw lines are scanned once. The daily table (bounded by dates x buckets per
+SKU) is hash-partitioned by StockCode once, and every later window and
+per-SKU aggregate reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from tillwise import schemas
 from tillwise.config import DEFAULT, Settings
 from tillwise.functions import columns as X
 from tillwise.operators.cleaning import (
-    BUCKETED_SQL_CTE, bucketed_lines, rank_top_countries, with_country_bucket,
+    BUCKETED_SQL_CTE, clean_transactions, rank_top_countries, with_country_bucket,
 )
+from tillwise.session import checkpoint_root
 
 
 def country_day_partials(clean: DataFrame) -> DataFrame:
@@ -49,9 +51,21 @@ def daily_from_partials(partials: DataFrame, top: DataFrame) -> DataFrame:
                     X.safe_ratio("value", "qty").alias("price")))
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """df written to the shared checkpoint folder (lineage cut, partitioning kept)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def clean_partials(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Checkpointed (StockCode, Country, date) partials of the clean lines: one scan."""
+    return materialised(country_day_partials(clean_transactions(lines, settings)))
+
+
 def daily_sales(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Standard lines -> (StockCode, Country_top, date, qty, price)."""
-    return daily_sales_from_bucketed(bucketed_lines(lines, settings))
+    partials = clean_partials(lines, settings)
+    return daily_from_partials(partials, top_countries_from_partials(partials, settings))
 
 
 def daily_sales_from_bucketed(bucketed: DataFrame) -> DataFrame:
@@ -126,7 +140,9 @@ def prepare_daily(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     Rolling features are computed on whole series before sparse SKUs are
     dropped (dropping is by SKU, so whole series go together).
     """
-    daily = daily_sales(lines, settings).repartition("StockCode")
+    partials = clean_partials(lines, settings)
+    top = top_countries_from_partials(partials, settings)
+    daily = daily_from_partials(partials.repartition("StockCode"), top)
     featured = add_rolling_features(add_calendar_log_features(daily))
     return keep_dense_skus(featured, settings).select(*schemas.DAILY_COLUMNS)
 

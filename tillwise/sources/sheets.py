@@ -90,11 +90,10 @@ def _standard_column(df: DataFrame, raw: str | None, target: T.StructField) -> F
     if raw is None:
         return F.lit(None).cast(target.dataType).alias(target.name)
     src = F.col(f"`{raw}`")
-    source_type = df.schema[raw].dataType
-    if isinstance(target.dataType, T.TimestampNTZType) and isinstance(source_type, T.StringType):
-        value = F.to_timestamp_ntz(src, F.lit("yyyy-MM-dd HH:mm:ss"))
-    else:
-        value = src.cast(target.dataType)
+    # Text times ("YYYY-MM-DD HH:MM:SS") are read as that wall-clock time by a
+    # plain cast, which parses several times faster than a pattern; under ANSI
+    # mode malformed text is an error, as with a pattern.
+    value = src.cast(target.dataType)
     return value.alias(target.name)
 
 
