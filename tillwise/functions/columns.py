@@ -94,11 +94,6 @@ def starts_with_upper_c(c: str | Column) -> Column:
     return col(c).startswith("C")
 
 
-def hours_between(start: str | Column, end: str | Column) -> Column:
-    """(end - start) in hours, for timestamps without zone."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)).cast("double") / F.lit(3.6e9)
-
-
 def micros_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col(start), col(end))
 

@@ -16,7 +16,6 @@ from tillwise.functions.columns import starts_with_upper_c
 from tillwise.sources.sheets import LINES_SQL_CTE
 
 OUTCOMES = ["cancelled", "bad_quantity", "bad_price", "no_date", "kept"]
-REJECT_OUTCOMES = ["cancelled", "bad_quantity", "bad_price"]
 
 
 def fill_missing_keys(lines: DataFrame) -> DataFrame:

@@ -68,16 +68,6 @@ def daily_sales(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return daily_from_partials(partials, top_countries_from_partials(partials, settings))
 
 
-def daily_sales_from_bucketed(bucketed: DataFrame) -> DataFrame:
-    """Bucketed clean lines -> daily rows (used where lines are already bucketed)."""
-    return (bucketed.filter(F.col("date").isNotNull())
-            .groupBy(*schemas.DAILY_KEY)
-            .agg(F.sum("Quantity").alias("qty"),
-                 F.sum(F.col("UnitPrice") * F.col("Quantity")).alias("value"))
-            .select(*schemas.DAILY_KEY, F.col("qty").cast("bigint").alias("qty"),
-                    X.safe_ratio("value", "qty").alias("price")))
-
-
 def add_calendar_log_features(daily: DataFrame) -> DataFrame:
     dow = X.day_of_week("date")
     return daily.withColumns({

@@ -135,7 +135,10 @@ def regressor(settings: Settings = DEFAULT) -> GBTRegressor:
         lossType="squared", maxDepth=settings.max_depth, maxIter=settings.max_iter,
         stepSize=settings.learning_rate / 2.0, seed=settings.seed, maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_rows_per_leaf, subsamplingRate=1.0,
-        featureSubsetStrategy="all", checkpointInterval=10, cacheNodeIds=True,
+        featureSubsetStrategy="all", checkpointInterval=10,
+        # Trees of depth 6 are cheap to ship and walk; caching node ids per
+        # row costs more than it saves (about a third slower when measured).
+        cacheNodeIds=False,
     )
 
 

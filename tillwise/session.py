@@ -7,7 +7,6 @@ read from the session (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,13 +65,3 @@ def work_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     root = checkpoint_root(spark)
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{root}/tillwise/{name}{suffix}"
-
-
-def local_path(path: str) -> str | None:
-    """The file-system path of a local URI, or None for remote storage."""
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        return "/" + rest.lstrip("/")
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

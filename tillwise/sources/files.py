@@ -55,10 +55,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
@@ -81,18 +77,3 @@ def read_recommendations(spark: SparkSession, path: str | None) -> DataFrame:
 
 def read_price_proposals(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PRICE_PROPOSALS).parquet(path)
-
-
-def mark_complete(spark: SparkSession, stage_dir: str, settings: dict) -> None:
-    write_text(spark, f"{stage_dir}/{COMPLETE_MARKER}", json.dumps(settings, sort_keys=True))
-
-
-def is_complete(spark: SparkSession, stage_dir: str, settings: dict) -> bool:
-    """True when the stage's marker exists and records the same settings."""
-    text = read_text(spark, f"{stage_dir}/{COMPLETE_MARKER}")
-    if text is None:
-        return False
-    try:
-        return json.loads(text) == json.loads(json.dumps(settings, sort_keys=True))
-    except ValueError:
-        return False

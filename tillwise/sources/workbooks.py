@@ -34,7 +34,6 @@ MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-TEXT_COLUMNS = {"InvoiceNo", "StockCode", "Description", "CustomerID", "Country", "InvoiceDate"}
 NUMBER_COLUMNS = {"Quantity", "UnitPrice"}
 
 DECODED = schemas.struct(
