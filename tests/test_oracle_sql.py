@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with oracle SQL returns the same rows as DuckDB running that SQL."""
 
 import decimal
 
@@ -7,7 +7,7 @@ import pytest
 from conftest import duck_for, sf_dir
 from compare import assert_same_rows
 from tillwise import jobs
-from tillwise.oracles import REFERENCE_SQL
+from tillwise.oracles import ORACLE_SQL
 
 # Keys that identify a row, used to pair rows before comparing floats.
 KEYS = {
@@ -33,13 +33,13 @@ def _plain(v):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_job_matches_oracle_sql(spark, name, folder):
     source = sf_dir(folder)
     df = getattr(jobs, name)(spark, source)
     actual = df.collect()
     con = duck_for(source)
-    cur = con.execute(REFERENCE_SQL[name])
+    cur = con.execute(ORACLE_SQL[name])
     expected_cols = [d[0] for d in cur.description]
     expected = [tuple(_plain(v) for v in row) for row in cur.fetchall()]
     assert_same_rows(df.columns, actual, expected_cols, expected, key=KEYS.get(name),

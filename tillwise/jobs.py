@@ -220,7 +220,7 @@ def encoded_features(spark: SparkSession, source_dir: str,
     daily, cutoff = _daily_and_cutoff(spark, source_dir, settings)
     rows = SP.complete_rows(daily)
     scaling = M.scaling_values(SP.train_rows(rows, cutoff))
-    countries = M.category_list(rows)
+    countries = M.category_list(daily)
     return M.encoded_features(SP.with_side(rows, cutoff), scaling, countries)
 
 

@@ -136,7 +136,7 @@ def bucketed_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return bucket_countries(clean, top_countries(clean, settings))
 
 
-# Reference SQL (DuckDB) stating what the cleaning queries return; tests
+# Oracle SQL (DuckDB) stating what the cleaning queries return; tests
 # compare the Spark jobs against it.
 CLEAN_SQL_CTE = LINES_SQL_CTE + """,
 clean AS (

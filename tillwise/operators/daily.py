@@ -172,7 +172,7 @@ def series_coverage(daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame
                     "sku_dense"))
 
 
-# Reference SQL (DuckDB) stating what the daily-panel queries return; tests
+# Oracle SQL (DuckDB) stating what the daily-panel queries return; tests
 # compare the Spark jobs against it.
 DAILY_SQL_CTE = BUCKETED_SQL_CTE + """,
 daily_sales AS (

@@ -183,7 +183,7 @@ def fit_demand_model(daily: DataFrame, cutoff: dt.date | None,
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = train_rows(rows, cutoff)
-        countries = category_list(rows)
+        countries = category_list(daily)
         scaling = scaling_values(train)
         pipeline = Pipeline(stages=encoding_stages(scaling, countries) + [regressor(settings)])
         fitted = pipeline.fit(train)
@@ -285,7 +285,7 @@ def load_model(spark: SparkSession, path: str) -> DemandModel:
                        meta["mae_log_qty_holdout"])
 
 
-# Reference SQL (DuckDB) stating what the model-input queries return; tests
+# Oracle SQL (DuckDB) stating what the model-input queries return; tests
 # compare the Spark jobs against it.
 SCALING_SQL_CTE = CUTOFF_SQL_CTE + """,
 train AS (SELECT * FROM complete WHERE side = 'train'),

@@ -159,7 +159,7 @@ def what_if_demand(context: DataFrame, proposals: DataFrame, scorer) -> DataFram
     return scored.select("proposal_id", *schemas.SERIES_KEY, "recommended_price", "pred_qty")
 
 
-# Reference SQL (DuckDB) stating what the context and grid queries return;
+# Oracle SQL (DuckDB) stating what the context and grid queries return;
 # tests compare the Spark jobs against it.
 CONTEXT_SQL_CTE = SKU_PRICE_STATS_SQL_CTE + """,
 context AS (

@@ -186,7 +186,7 @@ def proposal_validation(proposals: DataFrame, daily: DataFrame, cutoff) -> DataF
         conflicting.alias("conflicting"))
 
 
-# Reference SQL (DuckDB) stating what the reports return; tests compare the
+# Oracle SQL (DuckDB) stating what the reports return; tests compare the
 # Spark jobs against it.
 LATE_ARRIVAL_REPORT_SQL = """
 WITH lagged AS (

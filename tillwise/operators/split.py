@@ -78,7 +78,7 @@ def time_split_counts(daily: DataFrame, cutoff: dt.date | None) -> DataFrame:
         f"stack(2, {stack}) as (side, n_rows, n_dates, n_series, n_skus)")
 
 
-# Reference SQL (DuckDB) stating what the split queries return; tests compare
+# Oracle SQL (DuckDB) stating what the split queries return; tests compare
 # the Spark jobs against it.
 CUTOFF_SQL_CTE = FEATURES_SQL_CTE + """,
 cutoff AS (

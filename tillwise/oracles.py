@@ -1,4 +1,4 @@
-"""Reference SQL per query, for DuckDB over the source tables registered as views.
+"""Oracle SQL per query, for DuckDB over the source tables registered as views.
 
 Each statement states what the Spark job of the same name returns; the test
 suite runs both and compares them. Queries whose result depends on the
@@ -8,7 +8,7 @@ fitted trees or on a sketch's estimate have no entry.
 from tillwise.operators import backtest, cleaning, daily, demand, pricing, reports, split
 from tillwise.sources import sheets
 
-REFERENCE_SQL = {
+ORACLE_SQL = {
     "union_sheets": sheets.UNION_SHEETS_SQL,
     "check_required_columns": sheets.CHECK_REQUIRED_COLUMNS_SQL,
     "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,

@@ -46,16 +46,24 @@ def physical_headers(spark: SparkSession, sheet: Sheet) -> list[str]:
     return spark.read.parquet(sheet.path).columns
 
 
+def declared_types(sheet: Sheet) -> dict[str, T.DataType]:
+    """Standard name -> declared type of the sheet's columns."""
+    return {normalise_header(f.name): f.dataType for f in sheet.schema.fields}
+
+
 def sheet_header_map(spark: SparkSession, sheet: Sheet) -> dict[str, str]:
-    """Standard name -> raw header, for declared headers present in the file.
+    """Standard name -> stored header, for stored headers that normalise to a declared column.
 
-    The first raw header that normalises to a name wins.
+    Headers are matched after trimming and renaming, so " Invoice " or
+    "Customer ID" in a file resolve like "Invoice"; the first stored header
+    that normalises to a name wins.
     """
-    stored = set(physical_headers(spark, sheet))
+    declared = declared_types(sheet)
     mapping: dict[str, str] = {}
-    for field in sheet.schema.fields:
-        if field.name in stored:
-            mapping.setdefault(normalise_header(field.name), field.name)
+    for raw in physical_headers(spark, sheet):
+        std = normalise_header(raw)
+        if std in declared:
+            mapping.setdefault(std, raw)
     return mapping
 
 
@@ -98,9 +106,15 @@ def _standard_column(df: DataFrame, raw: str | None, target: T.StructField) -> F
 
 
 def read_sheet(spark: SparkSession, sheet: Sheet) -> DataFrame:
-    """One sheet as standard lines (nine columns; absent ones are null)."""
+    """One sheet as standard lines (nine columns; absent ones are null).
+
+    The file is read with its declared types, under the headers it stores.
+    """
     mapping = sheet_header_map(spark, sheet)
-    df = spark.read.schema(sheet.schema).parquet(sheet.path)
+    declared = declared_types(sheet)
+    read_schema = T.StructType([T.StructField(raw, declared[std], True)
+                                for std, raw in mapping.items()])
+    df = spark.read.schema(read_schema).parquet(sheet.path)
     return df.select(*[_standard_column(df, mapping.get(f.name), f) for f in schemas.LINES.fields])
 
 
@@ -130,7 +144,7 @@ def standardise_frame(df: DataFrame) -> DataFrame:
     return df.select(*[_standard_column(df, mapping.get(f.name), f) for f in schemas.LINES.fields])
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Oracle SQL (DuckDB, tables registered as views under their names) stating
 # what union_sheets returns; tests compare the Spark job against it.
 LINES_SQL_CTE = """lines AS (
     SELECT InvoiceNo, StockCode, Description, CAST(Quantity AS BIGINT) AS Quantity,
