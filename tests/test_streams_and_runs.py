@@ -88,3 +88,17 @@ def test_staged_run_resumes_after_the_last_complete_stage(spark, scratch_dir):
     assert RUN.run_stages(spark, source, run_dir, fast) == []
     assert RUN.read_summary(spark, run_dir).first() == first
     assert first["rows"] > 0
+
+
+def test_a_failing_stage_is_named(spark, scratch_dir):
+    import pytest
+    # Invented sheets without a Country column anywhere.
+    src = os.path.join(scratch_dir, "src")
+    cols = ("Invoice string, InvoiceDate string, StockCode string, Description string, "
+            "Price double, Quantity double, Customer_ID string")
+    row = [("1", "2024-01-01 10:00:00", "A", "X", 1.0, 1.0, "7")]
+    spark.createDataFrame(row, cols).write.parquet(os.path.join(src, "retail_lines_legacy.parquet"))
+    spark.createDataFrame(row, cols).write.parquet(os.path.join(src, "retail_lines.parquet"))
+    with pytest.raises(RUN.StageFailed) as err:
+        RUN.run_stages(spark, src, os.path.join(scratch_dir, "run"), Settings())
+    assert err.value.stage == "prepare" and "Country" in str(err.value)
