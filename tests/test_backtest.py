@@ -65,3 +65,13 @@ def test_empty_holdout_gives_zero_totals_and_null_ratio(spark):
 
 def test_cutoff_is_latest_date_minus_eight_weeks(spark):
     assert SP.cutoff_date(_daily(spark)) == d("2024-02-04")
+
+
+def test_equal_prices_give_zero_uplift(spark):
+    daily = _daily(spark)
+    hold = B.holdout_frame(daily, d("2024-02-04"))
+    same = hold.select("StockCode", "Country_top", "baseline_price") \
+        .withColumnRenamed("baseline_price", "recommended_price").dropna()
+    rows = B.backtest_rows(B.attach_recommendations(hold, same), linear()).collect()
+    assert rows and all(math.isclose(r["base_profit"], r["reco_profit"]) for r in rows
+                        if r["baseline_price"] is not None)
