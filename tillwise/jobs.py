@@ -25,7 +25,7 @@ from tillwise.operators import split as SP
 from tillwise.plans import incremental as INC
 from tillwise.plans import optimization as RUN
 from tillwise.plans import workbooks as WB
-from tillwise.plans.prepare import read_daily
+from tillwise.plans.prepare import read_daily, store_prepared
 from tillwise.session import checkpoint_root, work_folder
 from tillwise.sources import files
 from tillwise.sources import workbooks as W
@@ -131,7 +131,9 @@ def dense_skus(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
 
 
 def prepare_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return daily_of(spark, source_dir, settings)
+    """The daily panel, stored sorted as Parquet with its SKU statistics; returns the stored table."""
+    paths = store_prepared(spark, daily_of(spark, source_dir, settings), work_folder(spark, "prepared"))
+    return read_daily(spark, paths.daily)
 
 
 def sku_price_stats(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -303,8 +305,12 @@ def profit_curves(spark: SparkSession, source_dir: str, settings: Settings = DEF
 
 def recommend_prices(spark: SparkSession, source_dir: str,
                      settings: Settings = DEFAULT) -> DataFrame:
+    """Recommendations written as CSV (highest predicted profit first) and read back as text keys."""
     model = demand_model(spark, source_dir, settings)
-    return P.recommend_prices(_context(spark, source_dir, settings), model, settings)
+    recos = P.recommend_prices(_context(spark, source_dir, settings), model, settings)
+    path = f"{work_folder(spark, 'recommendations')}/price_recos"
+    files.write_csv(P.ranked_recommendations(recos), path)
+    return files.read_recommendations(spark, path)
 
 
 def grid_edge_share(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -351,13 +357,21 @@ def attach_recommendations(spark: SparkSession, source_dir: str,
 
 
 def backtest_prices(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Holdout rows scored at baseline and at the model's own recommendations."""
+    """Holdout rows scored at baseline and at the model's own recommendations.
+
+    The rows are written as CSV and the summary as JSON; the cutoff is
+    recomputed from the daily panel. Returns the stored rows.
+    """
     model = demand_model(spark, source_dir, settings)
     daily = daily_of(spark, source_dir, settings)
     cutoff = SP.cutoff_date(daily, settings)
     recos = P.recommend_prices(P.latest_context(daily, D.sku_price_stats(daily)), model, settings)
     attached = B.attach_recommendations(B.holdout_frame(daily, cutoff), recos)
-    return B.backtest_rows(attached, model, settings)
+    out_dir = work_folder(spark, "backtest")
+    files.write_csv(B.backtest_rows(attached, model, settings), f"{out_dir}/uplift_rows")
+    rows = spark.read.schema(schemas.BACKTEST_ROWS).option("header", True).csv(f"{out_dir}/uplift_rows")
+    files.write_json_record(B.backtest_summary(rows), f"{out_dir}/summary")
+    return rows
 
 
 def backtest_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:

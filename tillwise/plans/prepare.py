@@ -31,8 +31,12 @@ def prepared_paths(out_dir: str) -> PreparedPaths:
 def write_prepared(spark: SparkSession, lines: DataFrame, out_dir: str,
                    settings: Settings = DEFAULT) -> PreparedPaths:
     """Prepare from standard lines and store daily and sku_stats under out_dir."""
+    return store_prepared(spark, D.prepare_daily(lines, settings), out_dir)
+
+
+def store_prepared(spark: SparkSession, daily: DataFrame, out_dir: str) -> PreparedPaths:
+    """Store a prepared daily panel sorted by key, then its SKU statistics from the stored copy."""
     paths = prepared_paths(out_dir)
-    daily = D.prepare_daily(lines, settings)
     daily.orderBy(*schemas.DAILY_KEY).write.mode("overwrite").parquet(paths.daily)
     stored = read_daily(spark, paths.daily)
     D.sku_price_stats(stored).write.mode("overwrite").parquet(paths.sku_stats)
