@@ -26,7 +26,7 @@ from tillwise.plans import incremental as INC
 from tillwise.plans import optimization as RUN
 from tillwise.plans import workbooks as WB
 from tillwise.plans.prepare import read_daily, store_prepared
-from tillwise.session import checkpoint_root, work_folder
+from tillwise.session import checkpoint_root, stable_folder, work_folder
 from tillwise.sources import files
 from tillwise.sources import workbooks as W
 from tillwise.sources.sheets import (
@@ -441,9 +441,16 @@ def resume_price_optimization(spark: SparkSession, source_dir: str,
 
 def panel_store(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
                 root: str | None = None, batch_days: int = 90) -> INC.DailyPanelStore:
-    """A stored panel initialised from the legacy sheet and caught up on the current one."""
+    """A stored panel initialised from the legacy sheet and caught up on the current one.
+
+    The store lives in a folder named by the source folder and settings, so
+    a later call (or a restarted session) merges only lines that arrived
+    after the last merged LoadedAt.
+    """
     current, legacy = invoice_sheets(source_dir)
-    store = INC.DailyPanelStore(spark, root or work_folder(spark, "panel"), settings)
+    root = root or stable_folder(spark, "panel", {"source_dir": source_dir.rstrip("/"),
+                                                  "settings": settings.as_dict()})
+    store = INC.DailyPanelStore(spark, root, settings)
     store.initialise(read_sheet(spark, legacy))
     store.catch_up(read_sheet(spark, current), batch_days=batch_days)
     return store

@@ -10,7 +10,6 @@ the run with an error naming it.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
@@ -23,7 +22,7 @@ from tillwise.operators import demand as M
 from tillwise.operators import pricing as P
 from tillwise.operators import split as SP
 from tillwise.plans.prepare import prepared_paths, read_daily, read_sku_stats, write_prepared
-from tillwise.session import work_folder
+from tillwise.session import stable_folder, work_folder
 from tillwise.sources import files
 from tillwise.sources.sheets import invoice_sheets, union_sheets
 
@@ -65,9 +64,7 @@ def _config(source_dir: str, settings: Settings) -> dict:
 
 def stable_run_dir(spark: SparkSession, source_dir: str, settings: Settings) -> str:
     """A run folder named by the inputs and settings, shared by restarts."""
-    digest = hashlib.sha1(json.dumps(_config(source_dir, settings),
-                                     sort_keys=True).encode()).hexdigest()[:16]
-    return work_folder(spark, f"runs/{digest}", fresh=False)
+    return stable_folder(spark, "runs", _config(source_dir, settings))
 
 
 def _prepare(spark, source_dir, run_dir, settings):

@@ -7,6 +7,8 @@ read from the session (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tempfile
 import uuid
 
@@ -67,3 +69,14 @@ def work_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     root = checkpoint_root(spark)
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{root}/tillwise/{name}{suffix}"
+
+
+def stable_folder(spark: SparkSession, name: str, identity: dict) -> str:
+    """A folder under the shared checkpoint folder named by ``identity``.
+
+    Jobs that resume (staged runs, incremental stores) use it so that a
+    restart with the same inputs and settings finds its earlier state.
+    """
+    digest = hashlib.sha1(json.dumps(identity, sort_keys=True, default=str)
+                          .encode()).hexdigest()[:16]
+    return work_folder(spark, f"{name}/{digest}", fresh=False)
