@@ -26,7 +26,7 @@ from tillwise.plans import incremental as INC
 from tillwise.plans import optimization as RUN
 from tillwise.plans import workbooks as WB
 from tillwise.plans.prepare import read_daily, store_prepared
-from tillwise.session import checkpoint_root, stable_folder, work_folder
+from tillwise.session import stable_folder, work_folder
 from tillwise.sources import files
 from tillwise.sources import workbooks as W
 from tillwise.sources.sheets import (
@@ -68,12 +68,23 @@ def daily_of(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT)
     key = _session_key(spark, source_dir, settings)
     panel = _PANELS.get(key)
     if panel is None:
-        checkpoint_root(spark)
-        panel = D.prepare_daily(lines_of(spark, source_dir), settings).checkpoint(eager=True)
+        panel = D.materialised(D.prepare_daily_from_partials(
+            partials_of(spark, source_dir, settings), settings))
         _PANELS[key] = panel
     return panel
 
 
+def partials_of(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Checkpointed (StockCode, Country, date) partials of the clean lines, built once per
+    session, source folder and settings; every daily rollup derives from them."""
+    key = ("partials",) + _session_key(spark, source_dir, settings)
+    partials = _PANELS.get(key)
+    if partials is None:
+        partials = D.clean_partials(lines_of(spark, source_dir), settings)
+        _PANELS[key] = partials
+    return partials
+
+
 def forget_session_results() -> None:
     """Drop the per-session panels and models (e.g. after the source tables change)."""
     _PANELS.clear()
@@ -110,7 +121,7 @@ def bucket_countries(spark: SparkSession, source_dir: str,
 
 
 def daily_sales(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return D.daily_sales(lines_of(spark, source_dir), settings)
+    return D.daily_sales_from_partials(partials_of(spark, source_dir, settings), settings)
 
 
 def calendar_log_features(spark: SparkSession, source_dir: str,

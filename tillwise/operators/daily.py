@@ -64,7 +64,11 @@ def clean_partials(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 def daily_sales(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Standard lines -> (StockCode, Country_top, date, qty, price)."""
-    partials = clean_partials(lines, settings)
+    return daily_sales_from_partials(clean_partials(lines, settings), settings)
+
+
+def daily_sales_from_partials(partials: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Clean-line partials -> (StockCode, Country_top, date, qty, price)."""
     return daily_from_partials(partials, top_countries_from_partials(partials, settings))
 
 
@@ -130,7 +134,11 @@ def prepare_daily(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     Rolling features are computed on whole series before sparse SKUs are
     dropped (dropping is by SKU, so whole series go together).
     """
-    partials = clean_partials(lines, settings)
+    return prepare_daily_from_partials(clean_partials(lines, settings), settings)
+
+
+def prepare_daily_from_partials(partials: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Clean-line partials -> the 13-column daily panel of dense SKUs."""
     top = top_countries_from_partials(partials, settings)
     daily = daily_from_partials(partials.repartition("StockCode"), top)
     featured = add_rolling_features(add_calendar_log_features(daily))
