@@ -197,8 +197,8 @@ def sku_price_elasticity(spark: SparkSession, source_dir: str,
 
 def kpi_overview(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     lines = lines_of(spark, source_dir)
-    daily = D.prepare_daily(lines, settings)
-    return R.kpi_overview(lines, daily, settings.holdout_days, settings)
+    return R.kpi_overview(lines, daily_of(spark, source_dir, settings), settings.holdout_days,
+                          settings)
 
 
 # -- time split and model inputs --------------------------------------------
