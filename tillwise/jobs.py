@@ -112,12 +112,16 @@ def cleaning_drop_report(spark: SparkSession, source_dir: str,
 
 
 def top_countries(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return C.top_countries(clean_transactions(spark, source_dir, settings), settings)
+    """The k countries with the most clean lines, counted from the session's partials."""
+    return D.top_countries_from_partials(partials_of(spark, source_dir, settings), settings)
 
 
 def bucket_countries(spark: SparkSession, source_dir: str,
                      settings: Settings = DEFAULT) -> DataFrame:
-    return C.bucketed_lines(lines_of(spark, source_dir), settings)
+    """Clean lines with their bucket; the ranking comes from the session's partials,
+    so the lines themselves are scanned once here."""
+    clean = clean_transactions(spark, source_dir, settings)
+    return C.bucket_countries(clean, top_countries(spark, source_dir, settings))
 
 
 def daily_sales(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
