@@ -177,7 +177,9 @@ def approx_distinct_customers_by_country(spark: SparkSession, source_dir: str,
 
 def approx_top_skus_by_units(spark: SparkSession, source_dir: str,
                              settings: Settings = DEFAULT) -> DataFrame:
-    return R.top_skus_by_units(clean_transactions(spark, source_dir, settings))
+    """Top SKUs by units, summed from the session's partials (units per SKU, country and day)."""
+    partials = partials_of(spark, source_dir, settings)
+    return R.top_skus_by_units(partials.withColumnRenamed("qty", "Quantity"))
 
 
 def top_skus_by_revenue(spark: SparkSession, source_dir: str,
