@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.columns import stored, text_or_empty
 
 N_SHARDS = 24
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 4096
 ROW_OVERHEAD = 8
 
 
