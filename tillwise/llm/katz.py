@@ -169,9 +169,9 @@ def fit(docs: DataFrame) -> tuple[KatzModel, DataFrame]:
     # If no count is low enough to be discounted, unseen words get the share of one more token.
     per_count, free_mass = (1 / total, freed / total) if freed else (1 / (total + 1), 1 / (total + 1))
 
-    frequent = unigrams.filter(F.col("n") >= max(1, ceil(total * HEAD_SHARE))).orderBy(F.desc("n"), "word").collect()
-    head = {bytes(r["word"]): i for i, r in enumerate(frequent)}
-    counts = np.array([r["n"] for r in frequent], np.int64)
+    frequent = unigrams.filter(F.col("n") >= max(1, ceil(total * HEAD_SHARE))).orderBy(F.desc("n"), "word").toArrow()
+    head = {word: i for i, word in enumerate(frequent["word"].to_pylist())}
+    counts = frequent["n"].to_numpy()
     base = KatzModel(head, counts, np.zeros(0, np.int64), np.zeros(0), np.zeros(len(head) + 1), total, n_types,
                      ratios, per_count, free_mass)
     if not total:
@@ -180,8 +180,8 @@ def fit(docs: DataFrame) -> tuple[KatzModel, DataFrame]:
     bigrams = stored(count_pairs(docs, head), "bigrams")
     of_pairs = {r["n"]: r["types"] for r in bigrams.filter(F.col("n") <= DISCOUNTED + 1)
                 .groupBy("n").agg(F.count(F.lit(1)).alias("types")).collect()}
-    kept = bigrams.filter(F.col("n") >= max(1, ceil(total * PAIR_SHARE))).toPandas().sort_values("pair")
-    pairs, n = kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
+    kept = bigrams.filter(F.col("n") >= max(1, ceil(total * PAIR_SHARE))).sort("pair").toArrow()
+    pairs, n = kept["pair"].to_numpy(), kept["n"].to_numpy()
     context, word = pairs // _CONTEXT, pairs % _CONTEXT
     # A context occurs as often as its word; the text start as often as the end token.
     occurrences = np.append(counts, counts[head[END]] if END in head else 1)
@@ -229,6 +229,7 @@ def score(docs: DataFrame, model: KatzModel, unigrams: DataFrame) -> DataFrame:
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         per_batch, "row long, doc_id long, held_out boolean, n_tokens long, n_common long, base double, "
         "own double, rare array<struct<word:binary, times:long>>"), "common_scores")
+    shared.destroy()  # the scores are stored, so no task needs the model again
 
     n = F.col("n").cast("double")
     ratio = F.coalesce(*[F.when(F.col("n") == r, v) for r, v in model.ratios.items()], F.lit(1.0))

@@ -196,17 +196,17 @@ def _pruned(rows: DataFrame, conditions: tuple[Condition, ...]) -> Rule | None:
 def learn_decision_list(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3,
                         min_precision: float = 0.9, min_covered: int = 5,
                         n_cuts: int = 64) -> list[Rule]:
-    """Ordered rejection rules from rows with features and a 0/1 ``quality`` label.
+    """Ordered rejection rules from rows with ``doc_id``, features and a 0/1 ``quality`` label.
 
     Every labelled row is used; only per-threshold label counts (features x
-    cuts) reach the driver. A third of the rows, chosen by a hash of the
-    features, prunes the rules that the others grow. A rule must reject with
+    cuts) reach the driver. A third of the rows, chosen by a hash of
+    ``doc_id``, prunes the rules that the others grow. A rule must reject with
     ``min_precision`` on the pruning rows.
     """
     names = list(_shares())
     rows = labelled.filter(F.col("quality").isin(0, 1)).select(
         *names, (1 - F.col("quality")).cast("long").alias("_reject"),
-        (F.pmod(F.xxhash64(*names), F.lit(3)) == 0).alias("_prune"))
+        (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("_prune"))
     # Thresholds follow the distribution of each class, so a rare class is cut finely too.
     probabilities = [i / n_cuts for i in range(1, n_cuts)]
     quantiles = rows.groupBy("_reject").agg(*[
