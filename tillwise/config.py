@@ -27,16 +27,16 @@ class Settings:
     # Length of the trailing holdout in weeks.
     holdout_weeks: int = 8
     # Demand model: boosted trees of depth 6, learning rate 0.06, L2 0.01 and
-    # seed 42. Rounds, bins and leaf size are our own choices: each boosting
-    # round costs about a second of job overhead, and 40 rounds already give
-    # most of the gain of 100 on this data.
+    # seed 42. Training rows are dealt over a fixed number of partitions, so the
+    # trees don't depend on the size of the cluster.
     seed: int = 42
     max_depth: int = 6
     learning_rate: float = 0.06
     l2_penalty: float = 0.01
-    max_iter: int = 40
-    max_bins: int = 64
+    max_iter: int = 100
+    max_bins: int = 255
     min_rows_per_leaf: int = 20
+    training_partitions: int = 16
 
     @property
     def holdout_days(self) -> int:

@@ -53,23 +53,25 @@ _PANELS: dict[tuple, DataFrame] = {}
 
 
 def _session_key(spark: SparkSession, source_dir: str, settings: Settings) -> tuple:
-    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), settings)
+    """What a kept result depends on: the session, the settings and the state of the invoice files."""
+    source = files.source_identity(spark, [sheet.path for sheet in invoice_sheets(source_dir)])
+    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), source, settings)
 
 
 def daily_of(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The prepared daily panel, built once per session, source folder and settings.
 
-    It is checkpointed (written to the shared checkpoint folder, lineage cut),
-    so the many jobs built on it read the panel instead of re-reading raw
-    lines, and a lost executor costs a re-read, not a recomputation. The
-    checkpoint keeps the panel's partitioning by StockCode. Call
-    ``forget_session_results`` after the source tables change.
+    It is stored as Parquet in the shared checkpoint folder, so filters and
+    column choices reach the scan, and the many jobs built on it read the panel instead of re-reading raw
+    lines, and a lost executor costs a re-read, not a recomputation. A changed
+    source file gives a new panel; ``forget_session_results`` frees old ones.
     """
     key = _session_key(spark, source_dir, settings)
     panel = _PANELS.get(key)
     if panel is None:
-        panel = D.materialised(D.prepare_daily_from_partials(
-            partials_of(spark, source_dir, settings), settings))
+        path = f"{work_folder(spark, 'panels')}/daily"
+        D.prepare_daily_from_partials(partials_of(spark, source_dir, settings), settings).write.parquet(path)
+        panel = read_daily(spark, path)
         _PANELS[key] = panel
     return panel
 
@@ -145,9 +147,13 @@ def dense_skus(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
     return D.sku_observation_counts(daily_sales(spark, source_dir, settings), settings)
 
 
-def prepare_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The daily panel, stored sorted as Parquet with its SKU statistics; returns the stored table."""
-    paths = store_prepared(spark, daily_of(spark, source_dir, settings), work_folder(spark, "prepared"))
+def prepare_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
+                  out_dir: str | None = None) -> DataFrame:
+    """The daily panel, stored sorted as Parquet with its SKU statistics; returns the stored table.
+
+    This and the other storing jobs write under ``out_dir``, or a new folder if none is named.
+    """
+    paths = store_prepared(spark, daily_of(spark, source_dir, settings), out_dir or work_folder(spark, "prepared"))
     return read_daily(spark, paths.daily)
 
 
@@ -207,6 +213,11 @@ def kpi_overview(spark: SparkSession, source_dir: str, settings: Settings = DEFA
                           settings)
 
 
+def series_price_history(spark: SparkSession, source_dir: str,
+                         settings: Settings = DEFAULT) -> DataFrame:
+    return R.series_price_history(daily_of(spark, source_dir, settings))
+
+
 # -- time split and model inputs --------------------------------------------
 
 def holdout_cutoff(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -320,14 +331,17 @@ def profit_curves(spark: SparkSession, source_dir: str, settings: Settings = DEF
     return P.profit_curves(_context(spark, source_dir, settings), model, settings)
 
 
-def recommend_prices(spark: SparkSession, source_dir: str,
-                     settings: Settings = DEFAULT) -> DataFrame:
-    """Recommendations written as CSV (highest predicted profit first) and read back as text keys."""
+def price_tradeoffs(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return P.price_tradeoffs(profit_curves(spark, source_dir, settings))
+
+
+def recommend_prices(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
+                     out_dir: str | None = None) -> DataFrame:
+    """Recommendations, highest predicted profit first, stored as Parquet with a CSV export."""
     model = demand_model(spark, source_dir, settings)
     recos = P.recommend_prices(_context(spark, source_dir, settings), model, settings)
-    path = f"{work_folder(spark, 'recommendations')}/price_recos"
-    files.write_csv(P.ranked_recommendations(recos), path)
-    return files.read_recommendations(spark, path)
+    return files.export_table(P.ranked_recommendations(recos),
+                              f"{out_dir or work_folder(spark, 'recommendations')}/price_recos")
 
 
 def grid_edge_share(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -373,10 +387,11 @@ def attach_recommendations(spark: SparkSession, source_dir: str,
     return B.attach_recommendations(hold, proposals_of(spark, source_dir))
 
 
-def backtest_prices(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def backtest_prices(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
+                    out_dir: str | None = None) -> DataFrame:
     """Holdout rows scored at baseline and at the model's own recommendations.
 
-    The rows are written as CSV and the summary as JSON; the cutoff is
+    The rows are stored with a CSV export and the summary as JSON; the cutoff is
     recomputed from the daily panel. Returns the stored rows.
     """
     model = demand_model(spark, source_dir, settings)
@@ -384,9 +399,8 @@ def backtest_prices(spark: SparkSession, source_dir: str, settings: Settings = D
     cutoff = SP.cutoff_date(daily, settings)
     recos = P.recommend_prices(P.latest_context(daily, D.sku_price_stats(daily)), model, settings)
     attached = B.attach_recommendations(B.holdout_frame(daily, cutoff), recos)
-    out_dir = work_folder(spark, "backtest")
-    files.write_csv(B.backtest_rows(attached, model, settings), f"{out_dir}/uplift_rows")
-    rows = spark.read.schema(schemas.BACKTEST_ROWS).option("header", True).csv(f"{out_dir}/uplift_rows")
+    out_dir = out_dir or work_folder(spark, "backtest")
+    rows = files.export_table(B.backtest_rows(attached, model, settings), f"{out_dir}/uplift_rows")
     files.write_json_record(B.backtest_summary(rows), f"{out_dir}/summary")
     return rows
 
@@ -400,13 +414,12 @@ def uplift_by_series(spark: SparkSession, source_dir: str, settings: Settings =
 
 
 def backtest_price_proposals(spark: SparkSession, source_dir: str,
-                             settings: Settings = DEFAULT) -> DataFrame:
-    """Backtest the proposals; scored rows go to CSV and the summary to JSON, read back."""
+                             settings: Settings = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Backtest the proposals; scored rows are stored with a CSV export, the summary as JSON."""
     model = demand_model(spark, source_dir, settings)
     attached = attach_recommendations(spark, source_dir, settings)
-    out_dir = work_folder(spark, "proposal_backtest")
-    files.write_csv(B.backtest_rows(attached, model, settings), f"{out_dir}/rows")
-    rows = spark.read.schema(schemas.BACKTEST_ROWS).option("header", True).csv(f"{out_dir}/rows")
+    out_dir = out_dir or work_folder(spark, "proposal_backtest")
+    rows = files.export_table(B.backtest_rows(attached, model, settings), f"{out_dir}/rows")
     files.write_json_record(B.backtest_summary(rows), f"{out_dir}/summary")
     return spark.read.schema(schemas.BACKTEST_SUMMARY).json(f"{out_dir}/summary")
 
@@ -427,9 +440,9 @@ def workbook_validation_report(spark: SparkSession, source_dir: str) -> DataFram
     return W.validation_report(W.decode_uploads(_uploads(spark, source_dir)))
 
 
-def ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decode every upload into a fresh lines table (rejects quarantined); return the lines."""
-    out_dir = work_folder(spark, "workbooks")
+def ingest_workbooks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode every upload and append its lines to a table (rejects quarantined); return the table."""
+    out_dir = out_dir or work_folder(spark, "workbooks")
     paths = WB.ingest_uploads(spark, _uploads(spark, source_dir), out_dir)
     return WB.read_workbook_lines(spark, paths.lines)
 
@@ -465,8 +478,9 @@ def panel_store(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
     after the last merged LoadedAt.
     """
     current, legacy = invoice_sheets(source_dir)
-    root = root or stable_folder(spark, "panel", {"source_dir": source_dir.rstrip("/"),
-                                                  "settings": settings.as_dict()})
+    root = root or stable_folder(spark, "panel", {
+        "source_dir": source_dir.rstrip("/"), "settings": settings.as_dict(),
+        "legacy": files.source_identity(spark, [legacy.path])})
     store = INC.DailyPanelStore(spark, root, settings)
     store.initialise(read_sheet(spark, legacy))
     store.catch_up(read_sheet(spark, current), batch_days=batch_days)

@@ -97,7 +97,7 @@ def add_rolling_features(daily: DataFrame) -> DataFrame:
     """
     w = series_window()
     w7 = w.rowsBetween(-6, 0)
-    change = F.coalesce(F.col("price") / F.lag("price").over(w) - F.lit(1.0), F.lit(0.0))
+    change = F.coalesce(F.try_divide("price", F.lag("price").over(w)) - F.lit(1.0), F.lit(0.0))
     staged = daily.withColumns({
         "rolling_qty_7": F.avg(F.col("qty").cast("double")).over(w7),
         "rolling_price_7": F.avg("price").over(w7),

@@ -174,13 +174,10 @@ def fit_demand_model(daily: DataFrame, cutoff: dt.date | None,
     the daily panel once instead of recomputing it from raw lines. Cached
     blocks lost with an executor are recomputed from lineage.
     """
-    rows = complete_rows(daily)
-    parallelism = daily.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        # Each boosting round is a pass per tree level; spread the rows over
-        # every core so those passes run in parallel.
-        rows = rows.repartition(parallelism)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Split candidates are sampled per partition: the same rows in the same order
+    # in each partition give the same trees on any cluster.
+    rows = (complete_rows(daily).repartition(settings.training_partitions, *schemas.DAILY_KEY)
+            .sortWithinPartitions(*schemas.DAILY_KEY).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         train = train_rows(rows, cutoff)
         countries = category_list(daily)

@@ -127,7 +127,7 @@ def grid_edge_share(recos_with_index: DataFrame, settings: Settings = DEFAULT) -
 def recommendation_summary_by_country(recos: DataFrame) -> DataFrame:
     return recos.groupBy("Country_top").agg(
         F.count(F.lit(1)).alias("n_series"),
-        F.avg(F.col("recommended_price") / F.col("median_price")).alias("mean_price_ratio"),
+        F.avg(F.try_divide("recommended_price", "median_price")).alias("mean_price_ratio"),
         F.count(F.when(F.col("recommended_price") < F.col("unit_cost_assumed"), F.lit(1)))
         .alias("n_below_cost"),
         F.sum("predicted_profit").alias("total_predicted_profit"),
@@ -184,3 +184,15 @@ grid AS (
 LATEST_CONTEXT_SQL = f"WITH {CONTEXT_SQL_CTE} SELECT * FROM context"
 
 PRICE_GRID_SQL = f"WITH {CONTEXT_SQL_CTE} SELECT * FROM grid"
+
+
+def price_tradeoffs(curves: DataFrame) -> DataFrame:
+    """Candidates of each series that no other beats on both predicted units and predicted profit.
+
+    From the highest profit down, a candidate stays if it sells more than every one before it.
+    """
+    best_first = Window.partitionBy(*schemas.SERIES_KEY).orderBy(
+        F.desc("pred_profit"), F.desc("pred_qty"), "grid_idx")
+    most_before = F.max("pred_qty").over(best_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (curves.withColumn("_most", most_before)
+            .filter(F.col("_most").isNull() | (F.col("pred_qty") > F.col("_most"))).drop("_most"))

@@ -278,3 +278,19 @@ SELECT p.proposal_id,
                  AND o.proposal_id <> p.proposal_id AND o.recommended_price IS NOT NULL
                  AND o.recommended_price <> p.recommended_price), false) AS conflicting
 FROM price_proposals p"""
+
+
+def series_price_history(daily: DataFrame) -> DataFrame:
+    """Units, revenue and quantity-weighted price per series and ISO week.
+
+    A day without a price counts in units only.
+    """
+    monday = F.date_trunc("week", F.col("date").cast("timestamp_ntz")).cast("date")
+    weekly = daily.groupBy("StockCode", "Country_top", monday.alias("week_start")).agg(
+        F.sum("qty").alias("units"), F.sum(F.col("price") * F.col("qty")).alias("revenue"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("qty"))).alias("priced"))
+    thursday = F.date_add("week_start", 3)  # the day that decides a week's ISO year
+    return weekly.select(
+        "StockCode", "Country_top", "week_start", F.year(thursday).alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"), "units", "revenue",
+        F.try_divide("revenue", "priced").alias("price"))

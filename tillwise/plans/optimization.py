@@ -58,13 +58,23 @@ def _mark(spark, run_dir, stage, config: dict, upstream: str | None) -> str:
     return token
 
 
-def _config(source_dir: str, settings: Settings) -> dict:
-    return {"source_dir": source_dir.rstrip("/"), "settings": settings.as_dict()}
+def _unmark(spark: SparkSession, run_dir: str, stage: str) -> None:
+    """Blank an earlier run's marker, so that outputs now being replaced don't count as complete."""
+    path = f"{_stage_dir(run_dir, stage)}/{files.COMPLETE_MARKER}"
+    if files.path_exists(spark, path):
+        files.write_text(spark, path, "")
+
+
+def _config(spark: SparkSession, source_dir: str, settings: Settings) -> dict:
+    """What a run depends on: the settings and the state of the invoice files."""
+    sheets = [sheet.path for sheet in invoice_sheets(source_dir)]
+    return {"source_dir": source_dir.rstrip("/"), "settings": settings.as_dict(),
+            "source": files.source_identity(spark, sheets)}
 
 
 def stable_run_dir(spark: SparkSession, source_dir: str, settings: Settings) -> str:
     """A run folder named by the inputs and settings, shared by restarts."""
-    return stable_folder(spark, "runs", _config(source_dir, settings))
+    return stable_folder(spark, "runs", _config(spark, source_dir, settings))
 
 
 def _prepare(spark, source_dir, run_dir, settings):
@@ -85,20 +95,20 @@ def _recommend(spark, run_dir, settings):
     model = M.load_model(spark, f"{_stage_dir(run_dir, 'train')}/model")
     context = P.latest_context(daily, read_sku_stats(spark, paths.sku_stats))
     recos = P.recommend_prices(context, model, settings)
-    files.write_csv(P.ranked_recommendations(recos),
-                    f"{_stage_dir(run_dir, 'recommend')}/price_recos")
+    files.export_table(P.ranked_recommendations(recos),
+                       f"{_stage_dir(run_dir, 'recommend')}/price_recos")
 
 
 def _backtest(spark, run_dir, settings):
     paths = prepared_paths(_stage_dir(run_dir, "prepare"))
     daily = read_daily(spark, paths.daily)
     model = M.load_model(spark, f"{_stage_dir(run_dir, 'train')}/model")
-    recos = files.read_recommendations(spark, f"{_stage_dir(run_dir, 'recommend')}/price_recos")
+    recos = spark.read.schema(schemas.RECOMMENDATIONS).parquet(
+        f"{_stage_dir(run_dir, 'recommend')}/price_recos")
     cutoff = SP.cutoff_date(daily, settings)
     attached = B.attach_recommendations(B.holdout_frame(daily, cutoff), recos)
     out = _stage_dir(run_dir, "backtest")
-    files.write_csv(B.backtest_rows(attached, model, settings), f"{out}/uplift_rows")
-    rows = spark.read.schema(schemas.BACKTEST_ROWS).option("header", True).csv(f"{out}/uplift_rows")
+    rows = files.export_table(B.backtest_rows(attached, model, settings), f"{out}/uplift_rows")
     files.write_json_record(B.backtest_summary(rows), f"{out}/summary")
 
 
@@ -116,7 +126,7 @@ def run_stages(spark: SparkSession, source_dir: str, run_dir: str,
     upstream token is skipped. ``stop_after`` ends the run after that stage
     (an interruption point for restarts).
     """
-    config = _config(source_dir, settings)
+    config = _config(spark, source_dir, settings)
     actions = {
         "prepare": lambda: _prepare(spark, source_dir, run_dir, settings),
         "train": lambda: _train(spark, run_dir, settings),
@@ -131,6 +141,8 @@ def run_stages(spark: SparkSession, source_dir: str, run_dir: str,
                 and marker.get("upstream") == upstream:
             upstream = marker["token"]
         else:
+            for stale in STAGES[STAGES.index(stage):]:
+                _unmark(spark, run_dir, stale)
             try:
                 actions[stage]()
             except Exception as exc:

@@ -7,7 +7,9 @@ takes a half-written stage for a finished one.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +30,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a pointer) in one call."""
-    fs, p = _fs_path(spark, path)
+    """Replace a small text file (a marker or a pointer) in one step.
+
+    The text is written under another name and renamed, so a reader sees the
+    old file or the new one, never a part.
+    """
+    fs, p = _fs_path(spark, f"{path}.{uuid.uuid4().hex}")
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    overwrite = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    source, target = fs.makeQualified(p), fs.makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(source.toUri(), sc._jsc.hadoopConfiguration()).rename(
+        source, target, overwrite)
+
+
+def source_identity(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, lengths and modification times of all files under ``paths``.
+
+    It changes when a table is replaced or appended to, so results kept for
+    reuse can be tied to the data they came from. Absent paths count as empty.
+    """
+    found = []
+    for path in paths:
+        if path_exists(spark, path):
+            fs, p = _fs_path(spark, path)
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(found)).encode()).hexdigest()[:16]
+
+
+# Keys are exact text: nothing is trimmed, and quotes are doubled so that
+# backslashes and line breaks inside a value come back as they were.
+_EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -56,7 +92,22 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(quoteAll=True, **_EXACT_CSV).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).options(multiLine=True, **_EXACT_CSV).csv(path)
+
+
+def export_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored as Parquet under ``path`` and exported as CSV beside it; returns the Parquet table.
+
+    Later stages read the Parquet copy; the CSV is for people and spreadsheets.
+    """
+    df.write.mode("overwrite").parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    write_csv(table, f"{path}_csv")
+    return table
 
 
 def write_json_record(df: DataFrame, path: str) -> None:
@@ -72,8 +123,11 @@ def read_recommendations(spark: SparkSession, path: str | None) -> DataFrame:
     schema = schemas.RECOMMENDATIONS
     if path is None or not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return read_csv(spark, path, schema)
 
 
 def read_price_proposals(spark: SparkSession, path: str) -> DataFrame:
+    """External price proposals; an absent table means that nothing was proposed."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.PRICE_PROPOSALS)
     return spark.read.schema(schemas.PRICE_PROPOSALS).parquet(path)

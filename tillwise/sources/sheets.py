@@ -83,10 +83,10 @@ def check_required_columns(spark: SparkSession, sheets: list[Sheet]) -> DataFram
 
 
 def assert_required_columns(spark: SparkSession, sheets: list[Sheet]) -> None:
-    """Fail before any row is read when a required column is in no sheet."""
+    """Fail before any row is read when a required column is in no sheet, naming all headers found."""
     found: list[str] = []
     for sheet in sheets:
-        for name in sheet_header_map(spark, sheet):
+        for name in map(normalise_header, physical_headers(spark, sheet)):
             if name not in found:
                 found.append(name)
     missing = [c for c in schemas.REQUIRED_COLUMNS if c not in found]

@@ -21,6 +21,7 @@ import io
 import math
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -66,7 +67,9 @@ def column_index(ref: str) -> int:
 
 
 def _text_of(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(_q("t")))
+    """Text of a string item: its own and its runs' text, without phonetic guides."""
+    parts = elem.findall(_q("t")) + elem.findall(f"{_q('r')}/{_q('t')}")
+    return "".join(t.text or "" for t in parts)
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -167,8 +170,9 @@ def decode_workbook(content: bytes):
                         header[col] = label
                 body = rows[1:]
             sheets.append((name, header, body))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, EOFError, OSError) as exc:
-        raise UnreadableWorkbook("unreadable") from exc
+    except (zipfile.BadZipFile, zlib.error, LookupError, ET.ParseError, ValueError, EOFError, OSError,
+            RuntimeError) as exc:  # RuntimeError: encrypted, or a compression method unknown here
+        raise UnreadableWorkbook(f"unreadable: {type(exc).__name__}") from exc
     return sheets
 
 
@@ -280,8 +284,18 @@ def validation_report(decoded: DataFrame) -> DataFrame:
 
 
 def quarantine_records(decoded: DataFrame) -> DataFrame:
-    return decoded.filter((F.col("record") == "file") & ~F.col("accepted")).select(
+    """Rejected uploads with the reason, and accepted ones whose invoice times can't all be read.
+
+    Such lines are kept with a null time; the reason counts them.
+    """
+    rejected = decoded.filter((F.col("record") == "file") & ~F.col("accepted")).select(
         "upload_id", "file_name", "reason", "missing_columns")
+    undated = F.col("InvoiceDate").isNotNull() & F.col("InvoiceDate").try_cast("timestamp_ntz").isNull()
+    partly = (decoded.filter((F.col("record") == "line") & undated).groupBy("upload_id", "file_name")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select("upload_id", "file_name", F.concat(F.lit("unreadable dates: "), F.col("n").cast("string"))
+                      .alias("reason"), F.array().cast("array<string>").alias("missing_columns")))
+    return rejected.unionByName(partly)
 
 
 def decoded_lines(decoded: DataFrame) -> DataFrame:
@@ -290,7 +304,7 @@ def decoded_lines(decoded: DataFrame) -> DataFrame:
     return lines.select(
         "upload_id", "sheet_name", "row_number", "InvoiceNo", "StockCode", "Description",
         F.col("Quantity").cast("bigint").alias("Quantity"),
-        F.to_timestamp_ntz(F.col("InvoiceDate"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("InvoiceDate"),
+        F.col("InvoiceDate").try_cast("timestamp_ntz").alias("InvoiceDate"),
         "UnitPrice", "CustomerID", "Country")
 
 
