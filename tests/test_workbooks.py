@@ -82,4 +82,4 @@ def test_sheets_align_by_normalised_header(spark):
     more = sorted(r["row_number"] for r in first if r["sheet_name"] == "More")
     assert more == [2, 4]
     quarantined = {r["upload_id"]: r["reason"] for r in W.quarantine_records(decoded).collect()}
-    assert quarantined == {2: "missing_columns", 3: "empty", 4: "unreadable"}
+    assert quarantined == {2: "missing_columns", 3: "empty", 4: "unreadable: BadZipFile"}
