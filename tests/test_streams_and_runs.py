@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -11,7 +12,7 @@ from tillwise.config import Settings
 from tillwise.operators import cleaning as C
 from tillwise.operators import daily as D
 from tillwise.plans import optimization as RUN
-from tillwise.plans.incremental import DailyPanelStore
+from tillwise.plans.incremental import DailyPanelStore, DailySalesStore
 from tillwise.sources.sheets import invoice_sheets, read_sheet
 from tillwise.streaming import lines as SL
 
@@ -21,6 +22,10 @@ def _arrivals(spark, rows, loaded_at):
     return df.select(*[f.name for f in schemas.CURRENT_SHEET.fields])
 
 
+def _standard_arrivals(spark, rows):
+    return lines_frame(spark, rows).withColumn("LoadedAt", F.lit("2024-02-01 10:00:00").cast("timestamp_ntz"))
+
+
 # Invented arriving lines, including rejects and a repeated line.
 FIRST = [("1", "A", 2, "2024-01-05 09:00:00", 1.0, "UK"), ("1", "A", 2, "2024-01-05 09:00:00", 1.0, "UK"),
          ("C2", "A", 1, "2024-01-05 09:00:00", 1.0, "UK")]
@@ -78,6 +83,42 @@ def test_panel_store_equals_full_preparation_after_a_pause(spark, scratch_dir):
     assert set(stats) == {r["StockCode"] for r in D.sku_price_stats(want).collect()}
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    # Invented sales of twelve products; UK stays the only ranked country until FR overtakes it.
+    settings = Settings(top_countries=1, min_obs=1)
+    base = [(str(i), f"P{i}", 2, "2024-01-05 09:00:00", 1.0, "FR" if i == 3 else "UK") for i in range(12)]
+    late = [("20", "P5", 4, "2024-01-04 09:00:00", 3.0, "UK")]
+    rush = [(str(30 + i), "P7", 1, "2024-01-06 09:00:00", 2.0, "FR") for i in range(20)]
+    store = DailyPanelStore(spark, os.path.join(scratch_dir, "panel"), settings)
+
+    def files_by_sku():
+        return {r["StockCode"]: r["file"] for r in
+                store.daily().select("StockCode", F.input_file_name().alias("file")).distinct().collect()}
+
+    def matches(rows):
+        got = sorted(tuple(r) for r in store.daily().collect())
+        return got == sorted(tuple(r) for r in D.prepare_daily(lines_frame(spark, rows), settings).collect())
+
+    store.initialise(lines_frame(spark, base))
+    before = files_by_sku()
+    store.merge(_standard_arrivals(spark, late))
+    after = files_by_sku()
+    rewritten = {sku for sku in before if before[sku] != after[sku]}
+    assert "P5" in rewritten and len(rewritten) < 6 and matches(base + late)
+    store.merge(_standard_arrivals(spark, rush))
+    assert matches(base + late + rush)
+    assert {r["Country_top"] for r in store.daily().collect()} == {"FR", "Other"}
+
+
+def test_a_replayed_stream_batch_counts_once(spark, scratch_dir):
+    store = DailySalesStore(spark, os.path.join(scratch_dir, "daily"))
+    for _ in range(2):
+        store.merge_stream_batch(lines_frame(spark, FIRST), 0, "first")
+    assert [r["qty"] for r in store.daily().collect()] == [4]
+    with pytest.raises(ValueError):
+        store.merge_stream_batch(lines_frame(spark, FIRST), 1, "second")
+
+
 def test_staged_run_resumes_after_the_last_complete_stage(spark, scratch_dir):
     source = sf_dir("sf0.001")
     fast = Settings(max_iter=5, max_bins=32)
@@ -91,7 +132,6 @@ def test_staged_run_resumes_after_the_last_complete_stage(spark, scratch_dir):
 
 
 def test_a_failing_stage_is_named(spark, scratch_dir):
-    import pytest
     # Invented sheets without a Country column anywhere.
     src = os.path.join(scratch_dir, "src")
     cols = ("Invoice string, InvoiceDate string, StockCode string, Description string, "

@@ -478,7 +478,7 @@ def panel_store(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
     after the last merged LoadedAt.
     """
     current, legacy = invoice_sheets(source_dir)
-    root = root or stable_folder(spark, "panel", {
+    root = root or stable_folder(spark, "panel_store", {
         "source_dir": source_dir.rstrip("/"), "settings": settings.as_dict(),
         "legacy": files.source_identity(spark, [legacy.path])})
     store = INC.DailyPanelStore(spark, root, settings)
