@@ -15,16 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "tillwise", extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     ANSI mode stays on, AQE re-plans joins and coalesces partitions, and the
     session time zone is pinned so timestamp-without-zone arithmetic is stable.
+    Without ``shuffle_partitions`` the cluster's own setting applies.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         # Remove reliable checkpoints once their DataFrames are garbage-collected.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
