@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,26 +58,44 @@ def test_shared_prefixes_give_the_best_segmentations():
     assert token_counts.count_words(words, scores) == {w: best(w) for w in words}
 
 
-def test_language_model_sums_to_one_and_knows_its_base(spark):
+@pytest.mark.parametrize("head_share, pair_share", [(katz.HEAD_SHARE, katz.PAIR_SHARE), (0.0, 0.01), (0.004, 0.01)])
+def test_language_model_equals_a_plain_one(spark, monkeypatch, head_share, pair_share):
+    """Whether pairs and words are held by the tasks or looked up, scores are those of the whole model."""
+    monkeypatch.setattr(katz, "HEAD_SHARE", head_share)
+    monkeypatch.setattr(katz, "PAIR_SHARE", pair_share)
     rng = np.random.default_rng(2)
-    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.6, 40) % 50) for _ in range(60)] + [None, ""]
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.6, 40) % 50) for _ in range(60)] + [None, "", "new words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model, unigrams = katz.fit(docs)
-    counts = {bytes(r.word): r.n for r in unigrams.collect()}
+    training = [katz.tokens(t) for i, t in enumerate(texts) if not katz.is_held_out(i)]
+    counts = Counter(w for t in training for w in t)
     total = sum(counts.values())
-    assert model.train_tokens == total
-    lower = model.word_probability(model.head_counts)
-    assert lower.sum() + model.free_mass == pytest.approx(1)
-    for context in range(len(model.head) + 1):
-        own = model.pairs // katz._CONTEXT == context
-        seen = model.pairs[own] % katz._CONTEXT
-        mass = (10 ** model.pair_scores[own]).sum() + 10 ** model.backoff[context] * (1 - lower[seen].sum())
-        assert mass == pytest.approx(1)
-    for r in katz.score(docs, model, unigrams).collect():
+    vocabulary = {w for w, n in counts.items() if n >= total * head_share}
+    pairs = Counter(p for t in training for p in zip([None, *t], t) if {*p} - {None} <= vocabulary)
+    ratios = katz.good_turing(Counter(counts.values()))
+    pair_ratios = katz.good_turing(Counter(pairs.values()))
+    free = sum(n * (1 - ratios.get(n, 1)) for n in counts.values()) / total
+
+    def word(w):
+        return counts[w] * ratios.get(counts[w], 1) / total if w in counts else free
+
+    assert sum(map(word, counts)) + free == pytest.approx(1)
+    after = {u: [p for p in pairs if p[0] == u] for u in [None, *vocabulary]}
+    own, weight = {}, {}
+    for u, seen in after.items():
+        times = counts[u or katz.END]
+        mass = sum(pairs[p] * pair_ratios.get(pairs[p], 1) for p in seen) / times
+        times += mass > 1 - 1e-9
+        own |= {p: pairs[p] * pair_ratios.get(pairs[p], 1) / times for p in seen}
+        weight[u] = (1 - sum(own[p] for p in seen)) / (1 - sum(word(v) for _, v in seen))
+    got = katz.score(docs, *katz.fit(docs)).collect()
+    assert len(got) == len(texts)
+    for r in got:
         words = katz.tokens(texts[r.doc_id])
-        base = sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in words)
-        assert r.base_score == pytest.approx(base) and r.score < 0 and r.n_tokens == len(words)
+        base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert r.base_score == pytest.approx(base) and r.n_tokens == len(words) and r.train_tokens == total
         assert r.n_known == sum(w in counts for w in words)
+        plain = sum(np.log10(own.get(p) or weight.get(p[0], 1) * word(p[1])) for p in zip([None, *words], words))
+        assert r.score == pytest.approx(plain, rel=1e-5)
 
 
 def test_no_training_documents(spark):

@@ -1,18 +1,19 @@
 """Language-model scores from a Katz back-off model of word pairs.
 
 Counts come from the training documents: every word (``unigrams``) and every
-pair of neighbouring frequent words (``bigrams``), each stored as a table.
+pair of neighbouring vocabulary words (``bigrams``), each stored as a table.
 Counts up to ``DISCOUNTED`` are reduced by Good-Turing discounting; the mass
 this frees in a context goes to the words not seen there, in proportion to
 their unigram probability, by a weight that makes each context sum to one. A
 token is scored by its pair if the model has it, else by the context's weight
 times its unigram probability, and an unseen word by the free unigram mass.
 
-Two relative thresholds keep the part of the model that every task holds
-within fixed bounds at any corpus size: a word is frequent from one in
-``1 / HEAD_SHARE`` tokens, and a pair is kept from one in ``1 / PAIR_SHARE``
-(rarer pairs count as unseen, and their mass is part of the free mass). Rare
-words' counts stay in the unigram table and are joined.
+The vocabulary of the pairs is every word that makes up at least
+``HEAD_SHARE`` of the tokens; other words are scored by their unigram
+probability. Every pair counts, however rare. Each task holds the vocabulary
+and the pairs above ``PAIR_SHARE``, which are bounded in number at any corpus
+size and take the hot keys out of the shuffle. All other pairs and words are
+looked up by a join with the stored tables.
 
 Defined results: null text counts as empty, which is a single end token.
 Without training documents every token is an unseen word of probability one.
@@ -23,11 +24,12 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,9 @@ HEAD_SHARE = 2.0 ** -20
 PAIR_SHARE = 2.0 ** -23
 FOLDS, HELD_OUT_FOLD = 7, 2
 END = b" end"  # contains a space, so no word equals it
+HASH_SEED = 42
 _CONTEXT = np.int64(1 << 21)
+_WORD_KEY = -(1 << 63)  # set in the keys of words, so that none equals the code of a pair
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -133,31 +137,83 @@ def _ids(words: list[bytes], head: dict[bytes, int]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The bounded part of the model, and the totals that rare words are scored with.
+    """The part of the model that every task holds, and the totals that rare words are scored with.
 
-    ``head`` numbers the frequent words; ``pairs`` are sorted codes with their log10
-    probability; ``backoff`` is log10 of each context's weight, the last being the text start.
+    ``head`` numbers the vocabulary; ``pairs`` are the sorted codes of frequent pairs with their log10
+    probability. Per context, ``occurrences`` is its count and ``backoff`` log10 of its weight; the
+    last context is the text start.
     """
 
     head: dict[bytes, int]
     head_counts: np.ndarray
-    pairs: np.ndarray
-    pair_scores: np.ndarray
-    backoff: np.ndarray
     train_tokens: int
     n_types: int
     ratios: dict[int, float]
     per_count: float
     free_mass: float
+    occurrences: np.ndarray
+    backoff: np.ndarray
+    pair_ratios: dict[int, float]
+    pairs: np.ndarray
+    pair_scores: np.ndarray
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         """Unigram probability of words with these training counts; 0 is an unseen word."""
         seen = _discounted(counts, self.ratios) * self.per_count
         return np.where(counts > 0, seen, self.free_mass)
 
+    def pair_probability(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Probability of each pair's word after its context."""
+        return _discounted(counts, self.pair_ratios) / self.occurrences[pairs // _CONTEXT]
+
+
+def _context_sums(bigrams: DataFrame, model: KatzModel) -> tuple[np.ndarray, np.ndarray]:
+    """Per context, the pair and the unigram probability of all words seen after it."""
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(model.occurrences)
+        lower = model.word_probability(model.head_counts)
+        sums = np.zeros((2, size))
+        for batch in batches:
+            pairs, n = (c.to_numpy() for c in batch.columns)
+            sums[0] += np.bincount(pairs // _CONTEXT, model.pair_probability(pairs, n), size)
+            sums[1] += np.bincount(pairs // _CONTEXT, lower[pairs % _CONTEXT], size)
+        context = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(context), *map(pa.array, sums[:, context])],
+                                         ["context", "seen", "lower"])
+
+    sums = (bigrams.mapInArrow(per_task, "context long, seen double, lower double")
+            .groupBy("context").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).toArrow())
+    seen, lower = np.zeros((2, len(model.occurrences)))
+    context = sums["context"].to_numpy()
+    seen[context], lower[context] = sums["seen"].to_numpy(), sums["lower"].to_numpy()
+    return seen, lower
+
+
+def _rare_pairs(bigrams: DataFrame, model: KatzModel) -> DataFrame:
+    """``key``, ``n`` (0: not a word) and ``own``: what a pair adds to the score of backing off."""
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lower = np.log10(model.word_probability(model.head_counts))
+        for batch in batches:
+            pairs, n = (c.to_numpy() for c in batch.columns)
+            own = np.log10(model.pair_probability(pairs, n)) - model.backoff[pairs // _CONTEXT] \
+                - lower[pairs % _CONTEXT]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.zeros(len(n), np.int64)), pa.array(own.astype(np.float32))],
+                ["key", "n", "own"])
+
+    return bigrams.mapInArrow(per_batch, "key long, n long, own float")
+
+
+def _rare_words(unigrams: DataFrame, model: KatzModel) -> DataFrame:
+    """``key``, ``n`` and ``own`` (log10 probability) of the words outside the vocabulary."""
+    n = F.col("n").cast("double")
+    ratio = F.coalesce(*[F.when(F.col("n") == r, v) for r, v in model.ratios.items()], F.lit(1.0))
+    return unigrams.select(F.xxhash64("word").bitwiseOR(F.lit(_WORD_KEY)).alias("key"), "n",
+                           F.log10(n * ratio * model.per_count).cast("float").alias("own"))
+
 
 def fit(docs: DataFrame) -> tuple[KatzModel, DataFrame]:
-    """The model and its stored ``unigrams`` table (``word``, ``n``)."""
+    """The model, and the table of the words and pairs it doesn't hold (``key``, ``n``, ``own``)."""
     unigrams = stored(count_words(docs), "unigrams")
     sums = unigrams.agg(
         F.sum("n"), F.count(F.lit(1)),
@@ -169,34 +225,35 @@ def fit(docs: DataFrame) -> tuple[KatzModel, DataFrame]:
     # If no count is low enough to be discounted, unseen words get the share of one more token.
     per_count, free_mass = (1 / total, freed / total) if freed else (1 / (total + 1), 1 / (total + 1))
 
-    frequent = unigrams.filter(F.col("n") >= max(1, ceil(total * HEAD_SHARE))).orderBy(F.desc("n"), "word").toArrow()
+    common = F.col("n") >= max(1, ceil(total * HEAD_SHARE))
+    frequent = unigrams.filter(common).orderBy(F.desc("n"), "word").toArrow()
     head = {word: i for i, word in enumerate(frequent["word"].to_pylist())}
     counts = frequent["n"].to_numpy()
-    base = KatzModel(head, counts, np.zeros(0, np.int64), np.zeros(0), np.zeros(len(head) + 1), total, n_types,
-                     ratios, per_count, free_mass)
-    if not total:
-        return base, unigrams
-
+    # A context occurs as often as its word; the text start as often as the end token.
+    occurrences = np.append(counts, counts[head[END]] if END in head else 1)
     bigrams = stored(count_pairs(docs, head), "bigrams")
     of_pairs = {r["n"]: r["types"] for r in bigrams.filter(F.col("n") <= DISCOUNTED + 1)
                 .groupBy("n").agg(F.count(F.lit(1)).alias("types")).collect()}
-    kept = bigrams.filter(F.col("n") >= max(1, ceil(total * PAIR_SHARE))).sort("pair").toArrow()
-    pairs, n = kept["pair"].to_numpy(), kept["n"].to_numpy()
-    context, word = pairs // _CONTEXT, pairs % _CONTEXT
-    # A context occurs as often as its word; the text start as often as the end token.
-    occurrences = np.append(counts, counts[head[END]] if END in head else 1)
-    probability = _discounted(n, good_turing(of_pairs)) / occurrences[context]
-    seen = np.bincount(context, probability, len(head) + 1)
-    full = seen > 1 - 1e-9  # nothing was discounted: leave one count's share for unseen words
-    probability = np.where(full[context], probability * (occurrences / (occurrences + 1))[context], probability)
-    free = 1 - np.bincount(context, probability, len(head) + 1)
-    lower = 1 - np.bincount(context, base.word_probability(counts)[word], len(head) + 1)
-    backoff = np.log10(free / np.maximum(lower, 1e-12))
-    return KatzModel(head, counts, pairs, np.log10(probability), backoff, total, n_types, ratios, per_count,
-                     free_mass), unigrams
-
-
-def score(docs: DataFrame, model: KatzModel, unigrams: DataFrame) -> DataFrame:
+    # The vocabulary joins last: the tables need only its counts.
+    model = KatzModel({}, counts, total, n_types, ratios, per_count, free_mass, occurrences,
+                      np.zeros(len(occurrences)), good_turing(of_pairs), np.zeros(0, np.int64), np.zeros(0))
+    seen, lower = _context_sums(bigrams, model)
+    # Where nothing was discounted, one more occurrence makes room for unseen words.
+    full = seen > 1 - 1e-9
+    occurrences = occurrences + full
+    seen = np.where(full, seen * (occurrences - 1) / occurrences, seen)
+    model = replace(model, occurrences=occurrences,
+                    backoff=np.log10((1 - seen) / np.maximum(1 - lower, 1e-12)))
+
+    hot = F.col("n") >= max(1, ceil(total * PAIR_SHARE))
+    kept = bigrams.filter(hot).sort("pair").toArrow()
+    pairs = kept["pair"].to_numpy()
+    rare = _rare_pairs(bigrams.filter(~hot), model).union(_rare_words(unigrams.filter(~common), model))
+    pair_scores = np.log10(model.pair_probability(pairs, kept["n"].to_numpy()))
+    return replace(model, head=head, pairs=pairs, pair_scores=pair_scores), rare
+
+
+def score(docs: DataFrame, model: KatzModel, rare: DataFrame) -> DataFrame:
     """Per document: token counts, the add-one unigram ``base_score`` and the model's ``score`` (log10)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -205,7 +262,7 @@ def score(docs: DataFrame, model: KatzModel, unigrams: DataFrame) -> DataFrame:
         base = np.log10(m.head_counts + 1.0)
         lower = np.log10(m.word_probability(m.head_counts))
         for batch in batches:
-            rows = []
+            rows, keys = [], [np.zeros(0, np.int64)]
             for row, doc_id, text in zip(*batch.columns):
                 words = tokens(text.as_py())
                 ids = _ids(words, m.head)
@@ -216,32 +273,29 @@ def score(docs: DataFrame, model: KatzModel, unigrams: DataFrame) -> DataFrame:
                 common = ids >= 0
                 own = m.pair_scores[at[found]].sum() + lower[ids[common & ~found]].sum() + \
                     m.backoff[before[~found & (before >= 0)]].sum()
-                rare = Counter(words[i] for i in np.flatnonzero(~common))
+                unknown = [xxhash.xxh64_intdigest(words[i], HASH_SEED) for i in np.flatnonzero(~common)]
+                keys += [pairs[(pairs >= 0) & ~found],
+                         np.array(unknown, np.uint64).view(np.int64) | np.int64(_WORD_KEY)]
                 rows.append((row.as_py(), doc_id.as_py(), is_held_out(doc_id.as_py()), len(words),
-                             int(common.sum()), float(base[ids[common]].sum()), float(own),
-                             [{"word": w, "times": n} for w, n in rare.items()]))
+                             int(common.sum()), float(base[ids[common]].sum()), float(own)))
+            ends = np.cumsum([0, *map(len, keys[1:])])[::2]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 8, types)], names)
+                [*(pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 7, types)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))], names)
 
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-             pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_common", "base", "own", "rare"]
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    names = ["row", "doc_id", "held_out", "n_tokens", "n_common", "base", "own", "keys"]
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         per_batch, "row long, doc_id long, held_out boolean, n_tokens long, n_common long, base double, "
-        "own double, rare array<struct<word:binary, times:long>>"), "common_scores")
+        "own double, keys array<long>"), "common_scores")
     shared.destroy()  # the scores are stored, so no task needs the model again
 
-    n = F.col("n").cast("double")
-    ratio = F.coalesce(*[F.when(F.col("n") == r, v) for r, v in model.ratios.items()], F.lit(1.0))
-    log_probability = F.log10(n * ratio * model.per_count)
-    words = unigrams.select("word", F.log10(n + 1).alias("base_part"), log_probability.alias("own_part"))
-    rare = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times")
-            .join(words, "word").groupBy("row").agg(
-                F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.col("base_part")).alias("rare_base"),
-                F.sum(F.col("times") * F.col("own_part")).alias("rare_own")))
+    looked_up = (scored.select("row", F.explode("keys").alias("key")).join(rare, "key").groupBy("row").agg(
+        F.count_if(F.col("n") > 0).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
+        F.sum("own").alias("rare_own")))
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     unseen = log10(model.free_mass)
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("keys").join(looked_up, "row", "left").select(
         "doc_id", "held_out", "n_tokens", known.alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0))
