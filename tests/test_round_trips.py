@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 from hypothesis import HealthCheck, given, settings as hsettings
 from hypothesis import strategies as st
 
@@ -43,7 +44,8 @@ def _expected(value, column):
 @given(st.lists(ROW, min_size=0, max_size=15))
 def test_decoder_round_trips_generated_sheets(rows):
     content = make_workbook({"Sales": [HEADER] + [list(r) for r in rows]})
-    file_rec, lines = W.decode_upload(7, "gen.xlsx", content)
+    file_rec, records = W.decode_upload(7, "gen.xlsx", content)
+    lines = list(records)
     assert file_rec["readable"] and file_rec["accepted"] and file_rec["n_sheets"] == 1
     kept = [r for r in rows if any(v is not None for v in r)]
     assert file_rec["n_rows"] == len(kept) == len(lines)
@@ -52,6 +54,17 @@ def test_decoder_round_trips_generated_sheets(rows):
             assert rec[column] == _expected(value, column), (column, value, rec[column])
 
 
+def test_long_sheets_come_in_batches_and_impossible_days_as_text():
+    """A made-up sheet longer than one batch."""
+    row = ["1", "A", "x", 1, 1e9, 1.0, None, "Norvale"]
+    content = make_workbook({"Sales": [HEADER] + [row] * (W.LINES_PER_BATCH + 5)})
+    uploads = pd.DataFrame({"upload_id": [1], "file_name": ["a.xlsx"], "content": [content]})
+    sizes, batches = zip(*((len(b), b) for b in W._decode_batches(iter([uploads]))))
+    assert sizes == (W.LINES_PER_BATCH, 6)
+    assert batches[1]["row_number"].iloc[-1] == W.LINES_PER_BATCH + 6
+    assert set(batches[1]["InvoiceDate"]) == {"1000000000.0"}
+
+
 def test_recommendation_keys_survive_a_csv_round_trip(spark, scratch_dir):
     # Invented recommendations with leading-zero and numeric-looking codes.
     rows = [("02460", "Norvale", 3.5, 1.0, 2.0, 1.2, 1.0, 4.0, 2.0),

@@ -1,13 +1,16 @@
 """Spreadsheet workbook uploads decoded into standard invoice lines.
 
 Spark has no Office Open XML source, so each upload's bytes are decoded on
-the executors (zipfile + ElementTree) inside ``mapInPandas``: a file is
-decoded whole by one task, and uploads are range-partitioned by id so files
-spread evenly over tasks. The decoder emits one ``file`` record per upload
-(readability, sheet and row counts, missing required columns) and one
-``line`` record per data row of an accepted upload. Typing of dates and
+the executors (zipfile + ElementTree) inside ``mapInPandas``, and uploads are
+spread over tasks by a hash of their id. The decoder emits one ``file`` record
+per upload (readability, sheet and row counts, missing required columns) and
+one ``line`` record per data row of an accepted upload. Typing of dates and
 quantities happens afterwards in Spark expressions.
 
+Sheets are parsed as streams, twice: the first pass checks the whole file, so
+that a damaged one gives no lines at all, and the second emits its lines in
+batches. A task holds the file, its shared strings and one batch.
+
 Cells: shared, inline and formula strings are text; numbers are numeric
 cells; an absent cell is null. In a text column a whole number is written
 without decimals (1000123.0 becomes "1000123"). Dates given as day serials
@@ -23,6 +26,10 @@ import re
 import zipfile
 import zlib
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, islice
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,6 +43,7 @@ REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 NUMBER_COLUMNS = {"Quantity", "UnitPrice"}
+LINES_PER_BATCH = 10_000
 
 DECODED = schemas.struct(
     "upload_id bigint, file_name string, record string, readable boolean, n_sheets int, "
@@ -122,14 +130,23 @@ def _cell_value(cell, shared: list[str]):
         return v.text
 
 
-def read_sheet_rows(data: bytes, shared: list[str]):
-    """Yield (row number, {column index: value}) for rows with at least one value."""
-    root = ET.fromstring(data)
-    sheet_data = root.find(_q("sheetData"))
-    if sheet_data is None:
-        return
+def _row_elements(sheet: IO[bytes]) -> Iterator[ET.Element]:
+    """The sheet's row elements, each freed once the next is asked for."""
+    parents = []
+    for event, elem in ET.iterparse(sheet, ("start", "end")):
+        if event == "start":
+            parents.append(elem)
+            continue
+        parents.pop()
+        if elem.tag == _q("row"):
+            yield elem
+            parents[-1].clear()
+
+
+def read_sheet_rows(sheet: IO[bytes], shared: list[str]) -> Iterator[tuple[int, dict]]:
+    """(row number, {column index: value}) of every row with at least one value."""
     next_row = 1
-    for row in sheet_data.iter(_q("row")):
+    for row in _row_elements(sheet):
         number = int(row.get("r")) if row.get("r") else next_row
         next_row = number + 1
         values = {}
@@ -145,35 +162,51 @@ def read_sheet_rows(data: bytes, shared: list[str]):
             yield number, values
 
 
-def decode_workbook(content: bytes):
-    """(sheets, n_rows): sheets is a list of (name, {column index: standard name}, rows).
+def _header(head: dict) -> dict[str, int]:
+    """Column index per standard name; the first of equal names counts."""
+    columns: dict[str, int] = {}
+    for col in sorted(head):
+        columns.setdefault(normalise_header(_as_text(head[col])), col)
+    return columns
+
 
-    Raises UnreadableWorkbook for empty or invalid content.
+@dataclass(frozen=True)
+class Sheet:
+    name: str
+    part: str
+    columns: dict[str, int]
+    n_rows: int
+
+
+class Workbook:
+    """A checked workbook whose rows are read on demand.
+
+    Raises UnreadableWorkbook for empty or invalid content, wherever the damage is.
     """
-    if not content:
-        raise UnreadableWorkbook("empty")
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        shared = _shared_strings(zf)
-        sheets = []
-        for name, part in _sheet_parts(zf):
-            rows = list(read_sheet_rows(zf.read(part), shared))
-            header: dict[int, str] = {}
-            body = []
-            if rows:
-                _, head = rows[0]
-                seen = set()
-                for col in sorted(head):
-                    label = normalise_header(_as_text(head[col]))
-                    if label not in seen:
-                        seen.add(label)
-                        header[col] = label
-                body = rows[1:]
-            sheets.append((name, header, body))
-    except (zipfile.BadZipFile, zlib.error, LookupError, ET.ParseError, ValueError, EOFError, OSError,
-            RuntimeError) as exc:  # RuntimeError: encrypted, or a compression method unknown here
-        raise UnreadableWorkbook(f"unreadable: {type(exc).__name__}") from exc
-    return sheets
+
+    def __init__(self, content: bytes):
+        if not content:
+            raise UnreadableWorkbook("empty")
+        try:
+            self._zip = zipfile.ZipFile(io.BytesIO(content))
+            self._shared = _shared_strings(self._zip)
+            self.sheets = [self._checked(name, part) for name, part in _sheet_parts(self._zip)]
+        except (zipfile.BadZipFile, zlib.error, LookupError, ET.ParseError, ValueError, EOFError, OSError,
+                RuntimeError) as exc:  # RuntimeError: encrypted, or a compression method unknown here
+            raise UnreadableWorkbook(f"unreadable: {type(exc).__name__}") from exc
+
+    def _rows(self, part: str) -> Iterator[tuple[int, dict]]:
+        with self._zip.open(part) as sheet:
+            yield from read_sheet_rows(sheet, self._shared)
+
+    def _checked(self, name: str, part: str) -> Sheet:
+        rows = self._rows(part)
+        _, head = next(rows, (0, {}))
+        return Sheet(name, part, _header(head), sum(1 for _ in rows))
+
+    def body(self, sheet: Sheet) -> Iterator[tuple[int, dict]]:
+        """The sheet's rows below its header."""
+        return islice(self._rows(sheet.part), 1, None)
 
 
 def _as_text(value) -> str:
@@ -201,8 +234,11 @@ def _as_date_text(value):
     if isinstance(value, float):
         if not math.isfinite(value):
             return None
-        stamp = _EPOCH + dt.timedelta(days=value)
-        stamp = (stamp + dt.timedelta(microseconds=500_000)).replace(microsecond=0)
+        try:
+            stamp = _EPOCH + dt.timedelta(days=value, microseconds=500_000)
+        except OverflowError:  # no such day; the text is reported as an unreadable date
+            return repr(value)
+        stamp = stamp.replace(microsecond=0)
         return stamp.strftime("%Y-%m-%d %H:%M:%S")
     return value
 
@@ -220,60 +256,46 @@ def _typed(column: str, value):
     return _as_text(value)
 
 
-def decode_upload(upload_id: int, file_name: str, content: bytes | None):
-    """The file record and line records (as dicts) of one upload."""
-    file_rec = {"upload_id": upload_id, "file_name": file_name, "record": "file",
-                "readable": False, "n_sheets": 0, "n_rows": 0, "missing_columns": [],
-                "accepted": False, "reason": None}
+def _line_records(workbook: Workbook, upload: dict) -> Iterator[dict]:
+    for sheet in workbook.sheets:
+        for number, values in workbook.body(sheet):
+            typed = {c: _typed(c, values.get(sheet.columns.get(c))) for c in schemas.REQUIRED_COLUMNS}
+            yield {**upload, "record": "line", "sheet_name": sheet.name, "row_number": number, **typed}
+
+
+def decode_upload(upload_id: int, file_name: str, content: bytes | None) -> tuple[dict, Iterator[dict]]:
+    """The file record and the line records (as dicts) of one upload."""
+    upload = {"upload_id": upload_id, "file_name": file_name}
+    file_rec = {**upload, "record": "file", "readable": False, "n_sheets": 0, "n_rows": 0,
+                "missing_columns": [], "accepted": False, "reason": None}
     try:
-        sheets = decode_workbook(content or b"")
+        workbook = Workbook(content or b"")
     except UnreadableWorkbook as exc:
-        file_rec["reason"] = str(exc)
-        return file_rec, []
-    found = set()
-    for _, header, _ in sheets:
-        found.update(header.values())
+        return {**file_rec, "reason": str(exc)}, iter(())
+    found = set().union(*(sheet.columns for sheet in workbook.sheets))
     missing = [c for c in schemas.REQUIRED_COLUMNS if c not in found]
-    n_rows = sum(len(body) for _, _, body in sheets)
-    accepted = not missing
-    file_rec.update(readable=True, n_sheets=len(sheets), n_rows=n_rows,
-                    missing_columns=missing, accepted=accepted,
-                    reason=None if accepted else "missing_columns")
-    lines = []
-    if accepted:
-        for name, header, body in sheets:
-            by_name = {std: col for col, std in header.items()}
-            for number, values in body:
-                rec = {"upload_id": upload_id, "file_name": file_name, "record": "line",
-                       "sheet_name": name, "row_number": number}
-                for c in schemas.REQUIRED_COLUMNS:
-                    col = by_name.get(c)
-                    rec[c] = _typed(c, values.get(col)) if col is not None else None
-                lines.append(rec)
-    return file_rec, lines
-
-
-def _decode_batches(batches):
+    file_rec.update(readable=True, n_sheets=len(workbook.sheets), missing_columns=missing,
+                    n_rows=sum(sheet.n_rows for sheet in workbook.sheets), accepted=not missing,
+                    reason="missing_columns" if missing else None)
+    return file_rec, iter(()) if missing else _line_records(workbook, upload)
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in DECODED.fields]
     for pdf in batches:
         for upload_id, file_name, content in zip(pdf["upload_id"], pdf["file_name"],
                                                  pdf["content"]):
             file_rec, lines = decode_upload(int(upload_id), file_name,
                                             bytes(content) if content is not None else None)
-            records = [{**dict.fromkeys(columns), **rec} for rec in [file_rec] + lines]
-            yield pd.DataFrame(records, columns=columns, dtype=object)
+            records = chain([file_rec], lines)
+            while batch := list(islice(records, LINES_PER_BATCH)):
+                yield pd.DataFrame([{**dict.fromkeys(columns), **rec} for rec in batch],
+                                   columns=columns, dtype=object)
 
 
-def decode_uploads(uploads: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Decoded records of every upload (file and line records, see module doc).
-
-    ``n_tasks`` (default: the number of uploads) sets how many tasks share
-    the files; each file is decoded whole by exactly one task.
-    """
-    if n_tasks is None:
-        n_tasks = max(1, uploads.count())
-    spread = uploads.select("upload_id", "file_name", "content") \
-        .repartitionByRange(n_tasks, "upload_id")
+def decode_uploads(uploads: DataFrame) -> DataFrame:
+    """Decoded records of every upload (file and line records, see module doc)."""
+    spread = uploads.select("upload_id", "file_name", "content").repartition("upload_id")
     return spread.mapInPandas(_decode_batches, DECODED)
 
 
