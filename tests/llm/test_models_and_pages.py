@@ -58,46 +58,62 @@ def test_shared_prefixes_give_the_best_segmentations():
     assert token_counts.count_words(words, scores) == {w: best(w) for w in words}
 
 
-@pytest.mark.parametrize("head_share, pair_share", [(katz.HEAD_SHARE, katz.PAIR_SHARE), (0.0, 0.01), (0.004, 0.01)])
-def test_language_model_equals_a_plain_one(spark, monkeypatch, head_share, pair_share):
-    """Whether pairs and words are held by the tasks or looked up, scores are those of the whole model."""
-    monkeypatch.setattr(katz, "HEAD_SHARE", head_share)
-    monkeypatch.setattr(katz, "PAIR_SHARE", pair_share)
+@pytest.mark.parametrize("order, held_share", [(2, katz.HELD_SHARE), (2, 0.01), (3, katz.HELD_SHARE), (3, 1.0), (4, 0.01)])
+def test_language_model_equals_a_plain_one(spark, monkeypatch, order, held_share):
+    """Whether runs are held by the tasks or looked up, scores are those of the whole model."""
+    monkeypatch.setattr(katz, "HELD_SHARE", held_share)
     rng = np.random.default_rng(2)
     texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.6, 40) % 50) for _ in range(60)] + [None, "", "new words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     training = [katz.tokens(t) for i, t in enumerate(texts) if not katz.is_held_out(i)]
     counts = Counter(w for t in training for w in t)
     total = sum(counts.values())
-    vocabulary = {w for w, n in counts.items() if n >= total * head_share}
-    pairs = Counter(p for t in training for p in zip([None, *t], t) if {*p} - {None} <= vocabulary)
     ratios = katz.good_turing(Counter(counts.values()))
-    pair_ratios = katz.good_turing(Counter(pairs.values()))
     free = sum(n * (1 - ratios.get(n, 1)) for n in counts.values()) / total
-
-    def word(w):
-        return counts[w] * ratios.get(counts[w], 1) / total if w in counts else free
-
-    assert sum(map(word, counts)) + free == pytest.approx(1)
-    after = {u: [p for p in pairs if p[0] == u] for u in [None, *vocabulary]}
-    own, weight = {}, {}
-    for u, seen in after.items():
-        times = counts[u or katz.END]
-        mass = sum(pairs[p] * pair_ratios.get(pairs[p], 1) for p in seen) / times
-        times += mass > 1 - 1e-9
-        own |= {p: pairs[p] * pair_ratios.get(pairs[p], 1) / times for p in seen}
-        weight[u] = (1 - sum(own[p] for p in seen)) / (1 - sum(word(v) for _, v in seen))
-    got = katz.score(docs, *katz.fit(docs)).collect()
+    own = {(w,): n * ratios.get(n, 1) / total for w, n in counts.items()}
+    weight = {}
+    assert sum(own.values()) + free == pytest.approx(1)
+    for length in range(2, order + 1):
+        runs = Counter(tuple(t[i:i + length]) for t in ([None, *t] for t in training) for i in range(len(t) - length + 1))
+        ratios = katz.good_turing(Counter(runs.values()))
+        after = {}
+        for r in runs:
+            after.setdefault(r[:-1], []).append(r)
+        for context, seen in after.items():
+            times = sum(runs[r] for r in seen)
+            times += sum(runs[r] * ratios.get(runs[r], 1) for r in seen) / times > 1 - 1e-9
+            own |= {r: runs[r] * ratios.get(runs[r], 1) / times for r in seen}
+            weight[context] = (1 - sum(own[r] for r in seen)) / (1 - sum(own[r[1:]] for r in seen))
+
+    def probability(run):
+        if run in own or len(run) == 1:
+            return own.get(run, free)
+        return weight.get(run[:-1], 1) * probability(run[1:])
+
+    for context in weight:
+        assert sum(probability((*context, w)) for w in [*counts, "unseen"]) == pytest.approx(1)
+    got = katz.score(docs, *katz.fit(docs, order)).collect()
     assert len(got) == len(texts)
     for r in got:
         words = katz.tokens(texts[r.doc_id])
         base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert r.base_score == pytest.approx(base) and r.n_tokens == len(words) and r.train_tokens == total
         assert r.n_known == sum(w in counts for w in words)
-        plain = sum(np.log10(own.get(p) or weight.get(p[0], 1) * word(p[1])) for p in zip([None, *words], words))
+        history = [None, *words]
+        plain = sum(np.log10(probability(tuple(history[max(0, i - order + 1):i + 1]))) for i in range(1, len(history)))
         assert r.score == pytest.approx(plain, rel=1e-5)
 
 
+def test_pairs_of_rare_words_count(spark):
+    """Words with less than a millionth of the tokens form pairs too."""
+    training = [i for i in range(100) if not katz.is_held_out(i)][:46]
+    held_out = [i for i in range(100) if katz.is_held_out(i)][:2]
+    texts = ["common " * 50_000] * 44 + ["rare pair"] * 2 + ["rare pair", "pair rare"]
+    docs = spark.createDataFrame([*zip(training + held_out, texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in katz.score(docs, *katz.fit(docs)).collect()}
+    assert got[held_out[0]] > got[held_out[1]] + 1
+
+
 def test_no_training_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert katz.score(docs, *katz.fit(docs)).count() == 0

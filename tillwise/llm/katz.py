@@ -1,19 +1,21 @@
-"""Language-model scores from a Katz back-off model of word pairs.
-
-Counts come from the training documents: every word (``unigrams``) and every
-pair of neighbouring vocabulary words (``bigrams``), each stored as a table.
-Counts up to ``DISCOUNTED`` are reduced by Good-Turing discounting; the mass
-this frees in a context goes to the words not seen there, in proportion to
-their unigram probability, by a weight that makes each context sum to one. A
-token is scored by its pair if the model has it, else by the context's weight
-times its unigram probability, and an unseen word by the free unigram mass.
-
-The vocabulary of the pairs is every word that makes up at least
-``HEAD_SHARE`` of the tokens; other words are scored by their unigram
-probability. Every pair counts, however rare. Each task holds the vocabulary
-and the pairs above ``PAIR_SHARE``, which are bounded in number at any corpus
-size and take the hot keys out of the shuffle. All other pairs and words are
-looked up by a join with the stored tables.
+"""Language-model scores from a Katz back-off model of word runs.
+
+Counts come from the training documents: every word, and every run of up to
+``order`` neighbouring words, however rare. Counts up to ``DISCOUNTED`` are
+reduced by Good-Turing discounting; the mass this frees after a context goes to
+the words not seen there, in proportion to their probability after the context
+without its first word, by a weight that makes each context sum to one. A
+token is scored by the longest run that the model has, times the weights of
+the longer contexts it backs off from, and an unseen word by the free mass of
+the single words.
+
+A text's score is a sum over its runs of all lengths: a run the model has adds
+the difference between its own probability and backing off, and a run that is
+a context adds its weight. So runs are known by a 64-bit hash, and a document
+needs one lookup for each of its runs, in any order. Each task holds the runs
+above ``HELD_SHARE`` of the tokens, which are bounded in number at any corpus
+size and take the hot keys out of the shuffle. All others are looked up by a
+join with the stored tables.
 
 Defined results: null text counts as empty, which is a single end token.
 Without training documents every token is an unseen word of probability one.
@@ -24,25 +26,26 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import stored
 
+ORDER = 2
 DISCOUNTED = 5
-HEAD_SHARE = 2.0 ** -20
-PAIR_SHARE = 2.0 ** -23
+HELD_SHARE = 2.0 ** -23
 FOLDS, HELD_OUT_FOLD = 7, 2
 END = b" end"  # contains a space, so no word equals it
 HASH_SEED = 42
-_CONTEXT = np.int64(1 << 21)
-_WORD_KEY = -(1 << 63)  # set in the keys of words, so that none equals the code of a pair
+_START = np.uint64(xxhash.xxh64_intdigest(b" start", HASH_SEED))
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -71,9 +74,15 @@ def good_turing(of_counts: dict[int, int]) -> dict[int, float]:
     return ratios
 
 
-def _discounted(counts: np.ndarray, ratios: dict[int, float]) -> np.ndarray:
-    table = np.array([0.0, *(ratios[r] for r in range(1, DISCOUNTED + 1)), 1.0])
-    return counts * table[np.minimum(counts, DISCOUNTED + 1)]
+def _discounted(ratios: dict[int, float]) -> Column:
+    """Column ``n`` after discounting."""
+    return F.col("n") * F.coalesce(*[F.when(F.col("n") == r, v) for r, v in ratios.items()], F.lit(1.0))
+
+
+def _types_by_count(counted: DataFrame) -> dict[int, int]:
+    """How many rows have each ``n``, as far as discounting needs it."""
+    return {r["n"]: r["types"] for r in counted.filter(F.col("n") <= DISCOUNTED + 1)
+            .groupBy("n").agg(F.count(F.lit(1)).alias("types")).collect()}
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -99,158 +108,116 @@ def count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pairs(ids: np.ndarray, begin: int) -> np.ndarray:
-    """Codes of (previous word, word); -1 where either is not frequent."""
-    before = np.concatenate([[begin], ids[:-1]])
-    return np.where((ids >= 0) & (before >= 0), before * _CONTEXT + ids, -1)
+def run_keys(words: list[bytes], order: int) -> list[np.ndarray]:
+    """Keys of the text start and every word, then of every run of 2, 3, ... ``order`` of them.
+
+    Run ``i`` of a length has run ``i`` of the length below as its context, and is run ``i + 1`` there
+    without its first word.
+    """
+    single = np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words), np.uint64, len(words))
+    keys = [np.concatenate([[_START], single])]
+    for length in range(1, order):
+        keys.append(keys[-1][:-1] * _FACTOR + keys[0][length:])
+    return keys
+
 
+def count_runs(docs: DataFrame, length: int) -> DataFrame:
+    """``key``, ``context``, ``lower`` (without the first word) and ``n`` of every run in the training documents."""
+    names = ["key", "context", "lower", "n"]
 
-def count_pairs(docs: DataFrame, head: dict[bytes, int]) -> DataFrame:
-    """``pair`` code and ``n`` over neighbouring frequent words of the training documents."""
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] = []
+        kept = [np.zeros((3, 0), np.uint64)]
         size = 0
 
         def taken() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate([*kept, np.zeros(0, np.int64)]), return_counts=True)
-            kept.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+            runs = np.concatenate(kept, axis=1).view(np.int64)
+            del kept[1:]
+            _, first, n = np.unique(runs[0], return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([*map(pa.array, runs[:, first]), pa.array(n)], names)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 if not is_held_out(doc_id.as_py()):
-                    own = _pairs(_ids(tokens(text.as_py()), head), len(head))
-                    kept.append(own[own >= 0])
+                    *_, below, own = run_keys(tokens(text.as_py()), length)
+                    kept.append(np.stack([own, below[:-1], below[1:]]))
                     size += len(own)
-                if size > 8_000_000:
+                if size > 4_000_000:
                     yield taken()
                     size = 0
         yield taken()
 
-    partial = docs.select("doc_id", "text").mapInArrow(per_task, "pair long, n long")
-    return partial.groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def _ids(words: list[bytes], head: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter((head.get(w, -1) for w in words), np.int64, len(words))
+    partial = docs.select("doc_id", "text").mapInArrow(per_task, "key long, context long, lower long, n long")
+    return partial.groupBy("key", "context", "lower").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The part of the model that every task holds, and the totals that rare words are scored with.
+    """The part of the model that every task holds, and the totals that unseen words are scored with.
 
-    ``head`` numbers the vocabulary; ``pairs`` are the sorted codes of frequent pairs with their log10
-    probability. Per context, ``occurrences`` is its count and ``backoff`` log10 of its weight; the
-    last context is the text start.
+    Per sorted key, ``base`` is log10 of a word's count plus one (0: not a word), and ``own`` what the
+    run adds to the score.
     """
 
-    head: dict[bytes, int]
-    head_counts: np.ndarray
+    order: int
     train_tokens: int
     n_types: int
-    ratios: dict[int, float]
-    per_count: float
     free_mass: float
-    occurrences: np.ndarray
-    backoff: np.ndarray
-    pair_ratios: dict[int, float]
-    pairs: np.ndarray
-    pair_scores: np.ndarray
-
-    def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        """Unigram probability of words with these training counts; 0 is an unseen word."""
-        seen = _discounted(counts, self.ratios) * self.per_count
-        return np.where(counts > 0, seen, self.free_mass)
-
-    def pair_probability(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Probability of each pair's word after its context."""
-        return _discounted(counts, self.pair_ratios) / self.occurrences[pairs // _CONTEXT]
-
+    keys: np.ndarray
+    base: np.ndarray
+    own: np.ndarray
 
-def _context_sums(bigrams: DataFrame, model: KatzModel) -> tuple[np.ndarray, np.ndarray]:
-    """Per context, the pair and the unigram probability of all words seen after it."""
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(model.occurrences)
-        lower = model.word_probability(model.head_counts)
-        sums = np.zeros((2, size))
-        for batch in batches:
-            pairs, n = (c.to_numpy() for c in batch.columns)
-            sums[0] += np.bincount(pairs // _CONTEXT, model.pair_probability(pairs, n), size)
-            sums[1] += np.bincount(pairs // _CONTEXT, lower[pairs % _CONTEXT], size)
-        context = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(context), *map(pa.array, sums[:, context])],
-                                         ["context", "seen", "lower"])
-
-    sums = (bigrams.mapInArrow(per_task, "context long, seen double, lower double")
-            .groupBy("context").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).toArrow())
-    seen, lower = np.zeros((2, len(model.occurrences)))
-    context = sums["context"].to_numpy()
-    seen[context], lower[context] = sums["seen"].to_numpy(), sums["lower"].to_numpy()
-    return seen, lower
-
-
-def _rare_pairs(bigrams: DataFrame, model: KatzModel) -> DataFrame:
-    """``key``, ``n`` (0: not a word) and ``own``: what a pair adds to the score of backing off."""
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lower = np.log10(model.word_probability(model.head_counts))
-        for batch in batches:
-            pairs, n = (c.to_numpy() for c in batch.columns)
-            own = np.log10(model.pair_probability(pairs, n)) - model.backoff[pairs // _CONTEXT] \
-                - lower[pairs % _CONTEXT]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.zeros(len(n), np.int64)), pa.array(own.astype(np.float32))],
-                ["key", "n", "own"])
 
-    return bigrams.mapInArrow(per_batch, "key long, n long, own float")
+def _entries(table: DataFrame, key: str, own: Column, base: Column | None = None) -> DataFrame:
+    return table.select(F.col(key).alias("key"), "n", (F.lit(0.0) if base is None else base).cast("float").alias("base"),
+                        own.cast("float").alias("own"))
 
 
-def _rare_words(unigrams: DataFrame, model: KatzModel) -> DataFrame:
-    """``key``, ``n`` and ``own`` (log10 probability) of the words outside the vocabulary."""
-    n = F.col("n").cast("double")
-    ratio = F.coalesce(*[F.when(F.col("n") == r, v) for r, v in model.ratios.items()], F.lit(1.0))
-    return unigrams.select(F.xxhash64("word").bitwiseOR(F.lit(_WORD_KEY)).alias("key"), "n",
-                           F.log10(n * ratio * model.per_count).cast("float").alias("own"))
-
-
-def fit(docs: DataFrame) -> tuple[KatzModel, DataFrame]:
-    """The model, and the table of the words and pairs it doesn't hold (``key``, ``n``, ``own``)."""
+def _longer_runs(docs: DataFrame, length: int, below: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs of ``length`` with their probability ``p`` and what they ``add`` to backing off, and the
+    log10 ``weight`` of their contexts; ``below`` has the probabilities of the runs one word shorter."""
+    shorter = below.select(F.col("key").alias("lower"), F.col("p").alias("lower_p"))
+    runs = stored(count_runs(docs, length).join(shorter, "lower").drop("lower"), f"runs_{length}")
+    left = _discounted(good_turing(_types_by_count(runs)))
+    sums = runs.groupBy("context").agg(F.sum("n").alias("n"), F.sum(left).alias("left"),
+                                       F.sum("lower_p").alias("lower"))
+    # Where nothing was discounted, one more occurrence makes room for unseen words.
+    times = F.col("n") + (F.col("left") > F.col("n") * (1 - 1e-9)).cast("int")
+    contexts = stored(sums.withColumn("times", times).select(
+        "context", "n", "times",
+        F.log10((1 - F.col("left") / F.col("times")) / F.greatest(1 - F.col("lower"), F.lit(1e-12))).alias("weight")),
+        f"contexts_{length}")
+    known = (runs.withColumn("left", left).join(contexts.drop("n"), "context")
+             .withColumn("p", F.col("left") / F.col("times"))
+             .select("key", "n", "p", (F.log10("p") - F.col("weight") - F.log10("lower_p")).alias("add")))
+    return stored(known, f"known_{length}"), contexts
+
+
+def fit(docs: DataFrame, order: int = ORDER) -> tuple[KatzModel, DataFrame]:
+    """The model, and the table of the runs it doesn't hold (``key``, ``n``, ``base``, ``own``)."""
     unigrams = stored(count_words(docs), "unigrams")
-    sums = unigrams.agg(
-        F.sum("n"), F.count(F.lit(1)),
-        *[F.sum(F.when(F.col("n") == r, 1).otherwise(0)) for r in range(1, DISCOUNTED + 2)]).first()
+    sums = unigrams.agg(F.sum("n"), F.count(F.lit(1))).first()
     total, n_types = sums[0] or 0, sums[1]
-    of_counts = {r: sums[r + 1] or 0 for r in range(1, DISCOUNTED + 2)}
+    of_counts = _types_by_count(unigrams)
     ratios = good_turing(of_counts)
     freed = sum(r * n * (1 - ratios[r]) for r, n in of_counts.items() if r <= DISCOUNTED)
     # If no count is low enough to be discounted, unseen words get the share of one more token.
     per_count, free_mass = (1 / total, freed / total) if freed else (1 / (total + 1), 1 / (total + 1))
 
-    common = F.col("n") >= max(1, ceil(total * HEAD_SHARE))
-    frequent = unigrams.filter(common).orderBy(F.desc("n"), "word").toArrow()
-    head = {word: i for i, word in enumerate(frequent["word"].to_pylist())}
-    counts = frequent["n"].to_numpy()
-    # A context occurs as often as its word; the text start as often as the end token.
-    occurrences = np.append(counts, counts[head[END]] if END in head else 1)
-    bigrams = stored(count_pairs(docs, head), "bigrams")
-    of_pairs = {r["n"]: r["types"] for r in bigrams.filter(F.col("n") <= DISCOUNTED + 1)
-                .groupBy("n").agg(F.count(F.lit(1)).alias("types")).collect()}
-    # The vocabulary joins last: the tables need only its counts.
-    model = KatzModel({}, counts, total, n_types, ratios, per_count, free_mass, occurrences,
-                      np.zeros(len(occurrences)), good_turing(of_pairs), np.zeros(0, np.int64), np.zeros(0))
-    seen, lower = _context_sums(bigrams, model)
-    # Where nothing was discounted, one more occurrence makes room for unseen words.
-    full = seen > 1 - 1e-9
-    occurrences = occurrences + full
-    seen = np.where(full, seen * (occurrences - 1) / occurrences, seen)
-    model = replace(model, occurrences=occurrences,
-                    backoff=np.log10((1 - seen) / np.maximum(1 - lower, 1e-12)))
+    known = unigrams.select(F.xxhash64("word").alias("key"), "n", (_discounted(ratios) * per_count).alias("p"))
+    tables = [_entries(known, "key", F.log10("p") - log10(free_mass), F.log10(F.col("n") + 1))]
+    for length in range(2, order + 1):
+        known, contexts = _longer_runs(docs, length, known)
+        tables += [_entries(contexts, "context", F.col("weight")), _entries(known, "key", F.col("add"))]
+    entries = reduce(DataFrame.union, tables)
 
-    hot = F.col("n") >= max(1, ceil(total * PAIR_SHARE))
-    kept = bigrams.filter(hot).sort("pair").toArrow()
-    pairs = kept["pair"].to_numpy()
-    rare = _rare_pairs(bigrams.filter(~hot), model).union(_rare_words(unigrams.filter(~common), model))
-    pair_scores = np.log10(model.pair_probability(pairs, kept["n"].to_numpy()))
-    return replace(model, head=head, pairs=pairs, pair_scores=pair_scores), rare
+    # A context occurs as often as the run it is, so all entries of a key fall on the same side.
+    hot = F.col("n") >= max(2, ceil(total * HELD_SHARE))
+    held = entries.filter(hot).groupBy("key").agg(F.sum("base").alias("base"), F.sum("own").alias("own")).toArrow()
+    by_key = np.argsort(held["key"].to_numpy())
+    # The last key stands for none, so that every search ends at one.
+    keys, base, own = (np.append(held[c].to_numpy()[by_key], last)
+                       for c, last in (("key", np.iinfo(np.int64).max), ("base", 0.0), ("own", 0.0)))
+    return KatzModel(order, total, n_types, free_mass, keys, base, own), entries.filter(~hot)
 
 
 def score(docs: DataFrame, model: KatzModel, rare: DataFrame) -> DataFrame:
@@ -259,29 +226,21 @@ def score(docs: DataFrame, model: KatzModel, rare: DataFrame) -> DataFrame:
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        base = np.log10(m.head_counts + 1.0)
-        lower = np.log10(m.word_probability(m.head_counts))
-        for batch in batches:
-            rows, keys = [], [np.zeros(0, np.int64)]
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+            rows, unknown = [], []
             for row, doc_id, text in zip(*batch.columns):
                 words = tokens(text.as_py())
-                ids = _ids(words, m.head)
-                pairs = _pairs(ids, len(m.head))
-                at = np.minimum(np.searchsorted(m.pairs, pairs), max(len(m.pairs) - 1, 0))
-                found = m.pairs[at] == pairs if len(m.pairs) else np.zeros(len(ids), bool)
-                before = np.concatenate([[len(m.head)], ids[:-1]])
-                common = ids >= 0
-                own = m.pair_scores[at[found]].sum() + lower[ids[common & ~found]].sum() + \
-                    m.backoff[before[~found & (before >= 0)]].sum()
-                unknown = [xxhash.xxh64_intdigest(words[i], HASH_SEED) for i in np.flatnonzero(~common)]
-                keys += [pairs[(pairs >= 0) & ~found],
-                         np.array(unknown, np.uint64).view(np.int64) | np.int64(_WORD_KEY)]
+                keys = np.concatenate(run_keys(words, m.order)).view(np.int64)
+                at = np.searchsorted(m.keys, keys)
+                found = m.keys[at] == keys
+                base = m.base[at[found]]
+                unknown.append(keys[~found])
                 rows.append((row.as_py(), doc_id.as_py(), is_held_out(doc_id.as_py()), len(words),
-                             int(common.sum()), float(base[ids[common]].sum()), float(own)))
-            ends = np.cumsum([0, *map(len, keys[1:])])[::2]
+                             np.count_nonzero(base), float(base.sum()), float(m.own[at[found]].sum())))
+            ends = np.cumsum([0, *map(len, unknown)])
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 7, types)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))], names)
+                [*(pa.array(c, t) for c, t in zip(zip(*rows), types)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(unknown)))], names)
 
     types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     names = ["row", "doc_id", "held_out", "n_tokens", "n_common", "base", "own", "keys"]
@@ -290,15 +249,13 @@ def score(docs: DataFrame, model: KatzModel, rare: DataFrame) -> DataFrame:
         "own double, keys array<long>"), "common_scores")
     shared.destroy()  # the scores are stored, so no task needs the model again
 
-    looked_up = (scored.select("row", F.explode("keys").alias("key")).join(rare, "key").groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
+    looked_up = (scored.select("row", F.explode("keys").alias("key")).join(rare.drop("n"), "key").groupBy("row").agg(
+        F.count_if(F.col("base") > 0).alias("n_rare"), F.sum("base").alias("rare_base"),
         F.sum("own").alias("rare_own")))
-    known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
-    unseen = log10(model.free_mass)
     return scored.drop("keys").join(looked_up, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", known.alias("n_known"),
+        "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0))
          - F.col("n_tokens") * log10(model.train_tokens + model.n_types + 1)).alias("base_score"),
         (F.col("own") + F.coalesce("rare_own", F.lit(0.0))
-         + (F.col("n_tokens") - known) * unseen).alias("score"))
+         + F.col("n_tokens") * log10(model.free_mass)).alias("score"))
