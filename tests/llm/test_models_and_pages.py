@@ -132,6 +132,17 @@ def test_article_text_survives_broken_markup(spark):
     assert got == {1: "A & B one two three four", 2: "", 3: "", 10: "Story 0", 11: "Story 1", 12: "Story 2"}
 
 
+def test_comments_are_no_articles_and_lines_beside_an_article_are_compared(spark):
+    """Small made-up pages."""
+    comments = '<ol><li class="comment"><article>Nice</article></li></ol><article class="comment">Me too</article>'
+    pages = [(i, f"http://a.org/{i}", f"<div>Site name</div><div><p>Story {i}</p></div>{comments}") for i in range(2)]
+    pages += [(i, f"http://b.org/{i}", f"<div>Site name</div><p>Summary {i}</p><article><p>Quoted<p>Story {i}</article>")
+              for i in range(2, 4)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {0: "Story 0", 1: "Story 1", 2: "Summary 2 Quoted Story 2", 3: "Summary 3 Quoted Story 3"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]

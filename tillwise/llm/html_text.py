@@ -8,7 +8,8 @@ aligned by longest common subsequence; shared lines are the site's template.
 Markup adds what a comparison cannot know: menus and notices that differ from
 page to page are recognised by their element or class and always dropped, and
 text inside an ``<article>`` or ``<main>`` element is kept even if another
-page repeats it, since articles may quote each other.
+page repeats it, since articles may quote each other. Reader comments are no
+articles, whichever element holds them.
 
 Defined results: null or empty html gives empty text; a page alone on its
 host has nothing to compare with and keeps its unmarked lines; copies of a
@@ -41,6 +42,7 @@ INLINE = frozenset(("a abbr b bdi bdo big cite code data dfn em font i ins kbd m
                     "strong sub sup time tt u var wbr del label").split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset({"article", "main"})
+COMMENT = re.compile(r"(?:^|\s)(?:div-)?comments?(?:-(?:body|list|area|content|\d+))?(?:\s|$)")
 
 
 class _Lines(HTMLParser):
@@ -48,12 +50,12 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, text is dropped, inside an article
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, text is dropped, inside an article, a comment
         self.lines: list[tuple[str, bool]] = []
         self.text: list[str] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False)
 
     def flush(self) -> None:
         line = " ".join("".join(self.text).split())
@@ -66,14 +68,15 @@ class _Lines(HTMLParser):
             self.flush()
         if tag in VOID:
             return
-        dropped, inside = self._state()
-        if tag in ARTICLE and not inside:
-            dropped, inside = False, True  # an unclosed menu before it doesn't swallow the article
+        dropped, inside, comment = self._state()
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        dropped = dropped or tag in DROPPED or (tag in DROPPED_OUTSIDE and not inside) or (
+        comment = comment or (tag not in ("html", "body", "main") and bool(COMMENT.search(named)))
+        if tag in ARTICLE and not inside and not comment:
+            dropped, inside = False, True  # an unclosed menu before it doesn't swallow the article
+        dropped = dropped or comment or tag in DROPPED or (tag in DROPPED_OUTSIDE and not inside) or (
             tag not in ARTICLE and tag not in ("html", "body")
             and not MARKED.isdisjoint(re.split(r"[^a-z]+", named)))
-        self.open.append((tag, dropped, inside))
+        self.open.append((tag, dropped, inside, comment))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -133,11 +136,9 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 
 def main_text(lines: list[dict], neighbour: list[dict] | None) -> str:
     """The page's lines without template; ``neighbour`` holds the nearest other page's lines."""
-    if any(x["article"] for x in lines):
-        return " ".join(x["text"] for x in lines if x["article"])
     own = [x["text"] for x in lines]
     shared = shared_lines(own, [x["text"] for x in neighbour]) if neighbour else set()
-    return " ".join(t for i, t in enumerate(own) if i not in shared)
+    return " ".join(x["text"] for i, x in enumerate(lines) if x["article"] or i not in shared)
 
 
 def _nearest(page: dict, before: dict | None, after: dict | None) -> list[dict] | None:
