@@ -143,6 +143,20 @@ def test_comments_are_no_articles_and_lines_beside_an_article_are_compared(spark
     assert got == {0: "Story 0", 1: "Story 1", 2: "Summary 2 Quoted Story 2", 3: "Summary 3 Quoted Story 3"}
 
 
+def test_copies_and_range_edges_keep_no_template(spark):
+    """Small made-up pages: many copies at one URL and at others, on one host that spreads over all tasks."""
+    page = "<div>Site name</div><p>Story {}</p><div>Contact</div>".format
+    pages = [(i, "http://a.org/same", page("same")) for i in range(60)]
+    pages += [(100 + i, f"http://a.org/t{i:03}", page("copied")) for i in range(60)]
+    pages += [(200 + i, f"http://a.org/u{i:03}", page(i)) for i in range(60)]
+    pages += [(300 + i, "http://b.org/", page("alone")) for i in range(3)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: "Story same" for i in range(60)}, **{100 + i: "Story copied" for i in range(60)},
+                   **{200 + i: f"Story {i}" for i in range(60)},
+                   **{300 + i: "Site name Story alone Contact" for i in range(3)}}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]

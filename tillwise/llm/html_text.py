@@ -1,9 +1,10 @@
 """Main text of web pages, by differencing each page against its nearest neighbour by URL.
 
 Pages are parsed into text lines (one per block element) and sorted by host
-and URL path. A page is compared with the neighbour in that order, on the
-same host, whose path shares the longest prefix with its own. Their lines are
-aligned by longest common subsequence; shared lines are the site's template.
+and URL path. A page is compared with the nearest page of other content before
+or after it in that order, on the same host, whose path shares the longest
+prefix with its own. Their lines are aligned by longest common subsequence;
+shared lines are the site's template.
 
 Markup adds what a comparison cannot know: menus and notices that differ from
 page to page are recognised by their element or class and always dropped, and
@@ -11,25 +12,28 @@ text inside an ``<article>`` or ``<main>`` element is kept even if another
 page repeats it, since articles may quote each other. Reader comments are no
 articles, whichever element holds them.
 
-Defined results: null or empty html gives empty text; a page alone on its
-host has nothing to compare with and keeps its unmarked lines; copies of a
-page are not compared with each other; broken or unclosed markup is read as
+Defined results: null or empty html gives empty text; a page whose host
+has no other content has nothing to compare with and keeps its unmarked lines;
+copies of a page are compared with the same neighbours; broken or unclosed markup is read as
 far as it goes.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import stored
+
 # Elements that never hold main text; the second set only outside an article.
 DROPPED = frozenset(("script style noscript template head nav aside footer form button select textarea "
                      "iframe svg object dialog").split())
@@ -41,6 +45,7 @@ MARKED = frozenset(("ad ads advert adverts advertisement banner sponsor sponsore
 INLINE = frozenset(("a abbr b bdi bdo big cite code data dfn em font i ins kbd mark q s samp small span strike "
                     "strong sub sup time tt u var wbr del label").split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+RANGES_PER_PARTITION = 4  # ranges are dealt by hash, and several even out the tasks
 ARTICLE = frozenset({"article", "main"})
 COMMENT = re.compile(r"(?:^|\s)(?:div-)?comments?(?:-(?:body|list|area|content|\d+))?(?:\s|$)")
 
@@ -141,48 +146,141 @@ def main_text(lines: list[dict], neighbour: list[dict] | None) -> str:
     return " ".join(x["text"] for i, x in enumerate(lines) if x["article"] or i not in shared)
 
 
-def _nearest(page: dict, before: dict | None, after: dict | None) -> list[dict] | None:
-    others = [o for o in (before, after) if o and o["host"] == page["host"] and o["lines"] != page["lines"]]
-    return max(others, key=lambda o: len(commonprefix([o["path"], page["path"]])))["lines"] if others else None
+def _nearest(page: tuple, before: tuple | None, after: tuple | None) -> list[dict] | None:
+    """Lines of the neighbour (host, path, lines) whose path is most like the page's."""
+    others = [o for o in (before, after) if o and o[0] == page[0]]
+    return max(others, key=lambda o: len(commonprefix([o[1], page[1]])))[2] if others else None
+
+
+def _digest(host: str, lines: list) -> int:
+    """Equal for pages of one host with equal lines."""
+    return xxhash.xxh64_intdigest(repr((host, lines)).encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+KEY = ["host", "path", "digest", "tie"]  # the order of pages; copies at one URL lie together
+
+
+def page_ranges(keys: DataFrame, n_ranges: int) -> tuple[list[tuple], dict[tuple, list[int]]]:
+    """The first key of every range of pages, and the ranges that need a page beyond their edge.
+
+    Those are, for each range, the nearest pages before and after it that differ from its outermost ones.
+    """
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = second = last = previous = None  # second: first of other content; previous: last of other content
+        for batch in batches:
+            for key in zip(*(c.to_pylist() for c in batch.columns)):
+                first = first or key
+                if last and key[2] != last[2]:
+                    second, previous = second or key, last
+                last = key
+        if first:
+            found = [dict(zip(KEY, k)) if k else None for k in (first, second, previous, last)]
+            yield pa.RecordBatch.from_arrays([pa.array([x], key_type) for x in found],
+                                             ["first", "second", "previous", "last"])
+
+    key_type = pa.struct([("host", pa.string()), ("path", pa.string()), ("digest", pa.int64()), ("tie", pa.int64())])
+    struct = "struct<host:string, path:string, digest:long, tie:long>"
+    rows = (keys.repartitionByRange(n_ranges, *KEY).sortWithinPartitions(*KEY)
+            .mapInArrow(ends, f"first {struct}, second {struct}, previous {struct}, last {struct}").collect())
+    ranges = sorted(tuple(tuple(k) if k else None for k in r) for r in rows)
+    needed: dict[tuple, list[int]] = {}
+
+    def give(order: Iterator[int], outer: int, inner: int) -> None:
+        """Walk the ranges, keeping the latest page and the latest one of other content."""
+        latest = other = None
+        for i in order:
+            near = ranges[i][outer]
+            wanted = other if latest and latest[2] == near[2] else latest
+            if wanted and wanted[0] == near[0]:
+                needed.setdefault(wanted, []).append(i)
+            latest, other = ranges[i][3 - outer], ranges[i][3 - inner] or wanted
+
+    give(range(len(ranges)), 0, 1)
+    give(reversed(range(len(ranges))), 3, 2)
+    return [r[0] for r in ranges], needed
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` of every page.
 
-    Only the parsed lines are shuffled, once, into ranges of host and path, so
-    a large host spreads over many tasks; neighbours are read as a stream.
+    A first pass finds even ranges of host and path, so a large host spreads
+    over many tasks, and the pages that are neighbours across their edges. Only
+    the parsed lines are shuffled, once; neighbours are read as a stream.
     """
     line_type = pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_())]))
+    url = F.coalesce("url", F.lit(""))
+    named = pages.select(
+        F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)).alias("host"),
+        F.regexp_extract(url, r"^(?:[^:/?#]+://[^/?#]*)?([^?#]*)", 1).alias("path"),
+        F.coalesce("page_id", F.lit(0)).cast("long").alias("tie"), "page_id", "url", "html")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [[{"text": t, "article": a} for t, a in page_lines(h.as_py())] for h in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lines, line_type)],
-                                             ["page_id", "url", "lines"])
+            found = [_digest(host.as_py(), page_lines(html.as_py())) for host, html in zip(batch[0], batch["html"])]
+            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.int64()), batch[2]], KEY)
+
+    keys = stored(named.mapInArrow(digests, "host string, path string, digest long, tie long"), "page_keys")
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts, needed = page_ranges(keys, RANGES_PER_PARTITION * partitions)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+            out = []
+            for host, path, tie, page_id, url, html in zip(*(c.to_pylist() for c in batch.columns)):
+                lines = page_lines(html)
+                key = (host, path, _digest(host, lines), tie)
+                lines = [{"text": t, "article": a} for t, a in lines]
+                own = bisect_right(starts, key) - 1
+                out += [(r, r == own, *key, page_id, url, lines) for r in {own, *needed.get(key, ())}]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+
+    types = [pa.int32(), pa.bool_(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), line_type]
+    names = ["range", "own", *KEY, "page_id", "url", "lines"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[dict | None]:
+        def runs() -> Iterator[tuple]:
+            """Range and digest, lines, and (own, path, page_id, url) of neighbouring pages with equal content."""
+            run = None
             for batch in batches:
                 for start in range(0, batch.num_rows, 64):
-                    yield from batch.slice(start, 64).to_pylist()
+                    for r in batch.slice(start, 64).to_pylist():
+                        if not run or run[0] != (r["range"], r["digest"]):
+                            if run:
+                                yield run
+                            run = ((r["range"], r["digest"]), r["host"], r["lines"], [])
+                        run[3].append((r["own"], r["path"], r["page_id"], r["url"]))
+            if run:
+                yield run
             yield None
 
-        before, page, out = None, None, []
-        for after in rows():
-            if page:
-                text = main_text(page["lines"], _nearest(page, before, after))
-                out.append((page["page_id"], page["url"], text, len(text)))
-            if out and (after is None or len(out) == 256):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.string(), pa.int64()))],
-                    ["page_id", "url", "text", "n_chars"])
-                out = []
-            before, page = page, after
-
-    url = F.coalesce("url", F.lit(""))
-    return (pages.select("page_id", "url", "html")
-            .mapInArrow(parse, "page_id long, url string, lines array<struct<text:string, article:boolean>>")
-            .withColumn("host", F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)))
-            .withColumn("path", F.regexp_extract(url, r"^(?:[^:/?#]+://[^/?#]*)?([^?#]*)", 1))
-            .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+        before, run, out = None, None, []
+        for after in runs():
+            if run:
+                (within, _), host, lines, copies = run
+                earlier = (before[1], before[3][-1][1], before[2]) if before and before[0][0] == within else None
+                later = (after[1], after[3][0][1], after[2]) if after and after[0][0] == within else None
+                texts: dict[int, str] = {}
+                for own, path, page_id, url in copies:
+                    if own:
+                        other = _nearest((host, path), earlier, later)
+                        if id(other) not in texts:
+                            texts[id(other)] = main_text(lines, other)
+                        text = texts[id(other)]
+                        out.append((page_id, url, text, len(text)))
+                    if len(out) == 256:
+                        yield _texts(out)
+                        out = []
+            before, run = run, after
+        if out:
+            yield _texts(out)
+
+    return (named.mapInArrow(parse, "range int, own boolean, host string, path string, digest long, tie long, "
+                             "page_id long, url string, lines array<struct<text:string, article:boolean>>")
+            .repartition("range").sortWithinPartitions("range", *KEY)
             .mapInArrow(compare, "page_id long, url string, text string, n_chars long"))
+
+
+def _texts(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.int64()))],
+        ["page_id", "url", "text", "n_chars"])
