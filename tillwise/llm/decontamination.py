@@ -10,7 +10,9 @@ term, document and position.
 term's postings by the term's offset in the passage, and intersects the
 shifted lists with those of the other terms, which gives the exact
 occurrences. ``proximity_matches`` finds passages whose rarest terms occur
-close together in any order.
+close together in any order, also between foreign words. For it the index
+lists every position of the terms that ``choose_terms`` picked from all words
+of the corpus.
 
 Defined results: null text has no words and is clean; a passage without words
 matches nothing; repeated passages match once per ``item_id``; a passage
@@ -20,6 +22,7 @@ shorter than a window is one window.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +35,7 @@ from tillwise.llm.columns import stored
 
 WINDOW_WORDS = 13
 MAX_VOCABULARY = 500_000
+NEAR_TERMS = 4
 
 # Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -86,26 +90,74 @@ def _matchable_runs(words: list[bytes], vocabularies: dict) -> list[tuple[int, i
     return [run.span() for run in re.finditer(b"\1+", keep)]
 
 
-def index_documents(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``row`` (one per document row), ``doc_id``, ``n_words`` and ``runs`` of matchable words."""
+def count_terms(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """``term`` and ``frequency`` in the documents of every passage word that occurs there."""
+    vocabularies = _vocabularies(passages).values()
+    vocabulary = None if None in vocabularies else frozenset().union(*vocabularies)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def taken() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array([_term(w) for w in counts], pa.int64()),
+                                                pa.array(counts.values(), pa.int64())], ["term", "n"])
+            counts.clear()
+            return batch
+
+        for batch in batches:
+            for text in batch.column(0):
+                words = match_words(text.as_py())
+                counts.update(words if vocabulary is None else filter(vocabulary.__contains__, words))
+                if len(counts) > MAX_VOCABULARY:
+                    yield taken()
+        yield taken()
+
+    return docs.select("text").mapInArrow(per_task, "term long, n long").groupBy("term").agg(
+        F.sum("n").alias("frequency"))
+
+
+def choose_terms(docs: DataFrame, passages: DataFrame, n_terms: int = NEAR_TERMS) -> DataFrame:
+    """``passage``, ``term`` and ``word``: of every passage, the ``n_terms`` rarest terms that occur in the documents.
+
+    A passage of which fewer terms occur, though it has more, is left out.
+    """
+    by_rarity = Window.partitionBy("passage").orderBy("frequency", "term")
+    own = passages.select("passage", F.least(F.size(F.array_distinct("terms")), F.lit(n_terms)).alias("wanted"),
+                          F.explode(F.arrays_zip("terms", "words")).alias("x"))
+    terms = own.select("passage", "wanted", F.col("x.terms").alias("term"), F.col("x.words").alias("word"))
+    chosen = (terms.dropDuplicates(["passage", "term"]).join(count_terms(docs, passages), "term")
+              .withColumn("rank", F.row_number().over(by_rarity)).filter("rank <= wanted")
+              .withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("passage"))).filter("found = wanted"))
+    return stored(chosen.select("passage", "term", "word", "wanted"), "chosen_terms")
+
+
+def index_documents(docs: DataFrame, passages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``row`` (one per document row), ``doc_id``, ``n_words``, ``runs`` of matchable words and ``marks``,
+    the positions of the ``chosen`` terms."""
     vocabularies = _vocabularies(passages)
+    found = chosen.select("word").distinct().limit(MAX_VOCABULARY + 1).collect()
+    marked = frozenset(r["word"].encode() for r in found) if len(found) <= MAX_VOCABULARY else None
+    mark_type = pa.list_(pa.struct([("position", pa.int32()), ("term", pa.int64())]))
     run_type = pa.list_(pa.struct([("start", pa.int32()), ("terms", pa.list_(pa.int64()))]))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, runs = [], []
+            counts, runs, marks = [], [], []
             for text in batch.column(2):
                 words = match_words(text.as_py())
                 counts.append(len(words))
                 runs.append([{"start": a, "terms": [_term(w) for w in words[a:b]]}
                              for a, b in _matchable_runs(words, vocabularies)])
+                marks.append([{"position": i, "term": _term(w)} for i, w in enumerate(words)
+                              if marked is None or w in marked])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(runs, run_type)],
-                ["row", "doc_id", "n_words", "runs"])
+                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(runs, run_type),
+                 pa.array(marks, mark_type)], ["row", "doc_id", "n_words", "runs", "marks"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     return stored(rows.mapInArrow(
-        per_batch, "row long, doc_id long, n_words long, runs array<struct<start:int, terms:array<long>>>"),
+        per_batch, "row long, doc_id long, n_words long, runs array<struct<start:int, terms:array<long>>>, "
+        "marks array<struct<position:int, term:long>>"),
         "document_index")
 
 
@@ -177,20 +229,38 @@ def phrase_matches(index: DataFrame, passages: DataFrame) -> DataFrame:
     return _exact_spans(shifted.join(own, "passage").join(_runs(index), ["row", "start"])).distinct()
 
 
-def proximity_matches(index: DataFrame, passages: DataFrame, n_terms: int = 4,
-                      within: int = 2 * WINDOW_WORDS) -> DataFrame:
-    """``row`` and ``item_id`` where the passage's ``n_terms`` rarest terms lie within a span of words."""
-    listed = postings(index)
-    frequencies = listed.groupBy("term").agg(F.count(F.lit(1)).alias("frequency"))
-    by_rarity = Window.partitionBy("passage").orderBy("frequency", "term")
-    chosen = (_passage_positions(passages, frequencies).select("passage", "term", "frequency").distinct()
-              .withColumn("rank", F.row_number().over(by_rarity)).filter(F.col("rank") <= n_terms)
-              .withColumn("wanted", F.count(F.lit(1)).over(Window.partitionBy("passage"))))
-    near = Window.partitionBy("row", "passage").orderBy("position").rangeBetween(0, within - 1)
-    return (listed.join(chosen, "term")
-            .withColumn("met", F.size(F.collect_set("term").over(near)))
-            .filter(F.col("met") == F.col("wanted")).select("row", "passage").distinct()
-            .join(passages.select("passage", "item_id"), "passage").select("row", "item_id").distinct())
+def _meets(marks: list[dict], wanted: int, within: int) -> bool:
+    """Whether ``wanted`` different terms lie within a span of so many words."""
+    inside: Counter = Counter()
+    first = 0
+    marks = sorted((m["position"], m["term"]) for m in marks)
+    for position, term in marks:
+        inside[term] += 1
+        while marks[first][0] <= position - within:
+            inside[marks[first][1]] -= 1
+            if not inside[marks[first][1]]:
+                del inside[marks[first][1]]
+            first += 1
+        if len(inside) == wanted:
+            return True
+    return False
+
+
+def proximity_matches(index: DataFrame, passages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``row`` and ``item_id`` where the passage's chosen terms lie within a span of twice its words."""
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [_meets(marks.as_py(), wanted.as_py(), within.as_py()) for marks, wanted, within in
+                    zip(batch["marks"], batch["wanted"], batch["within"])]
+            yield batch.select(["row", "item_id"]).filter(pa.array(near, pa.bool_()))
+
+    listed = index.select("row", F.explode("marks").alias("mark")).select("row", "mark", F.col("mark.term").alias("term"))
+    met = (listed.join(chosen.select("passage", "term", "wanted"), "term").groupBy("row", "passage")
+           .agg(F.collect_list("mark").alias("marks"), F.first("wanted").alias("wanted"),
+                F.count_distinct("term").alias("n_terms")).filter("n_terms = wanted"))
+    own = passages.select("passage", "item_id", (2 * F.size("terms")).alias("within"))
+    return met.join(own, "passage").select("row", "item_id", "marks", "wanted", "within").mapInArrow(
+        per_batch, "row long, item_id string").distinct()
 
 
 def _union_length(spans):
@@ -204,18 +274,23 @@ def _union_length(spans):
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit``, the sorted ``items`` that occur, and ``contaminated``.
+    """Per document: ``n_words``, ``n_hit``, the sorted ``items`` that occur, ``contaminated``, and
+    the sorted ``near_items`` whose rarest terms occur close together.
 
     A document is contaminated when words inside occurrences are at least 5% of its words.
     """
     passages = stored(passage_terms(benchmark, window), "passages")
-    index = index_documents(docs, passages)
+    chosen = choose_terms(docs, passages)
+    index = index_documents(docs, passages, chosen)
+    near = proximity_matches(index, passages, chosen).groupBy("row").agg(
+        F.array_sort(F.collect_set("item_id")).alias("near_items"))
     hits = phrase_matches(index, passages).groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"),
         F.array_sort(F.collect_set("item_id")).alias("items"))
     found = hits.select("row", _union_length(F.col("spans")).cast("long").alias("n_hit"), "items")
-    return (index.select("row", "doc_id", "n_words").join(found, "row", "left")
+    return (index.select("row", "doc_id", "n_words").join(found, "row", "left").join(near, "row", "left")
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
             .withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
+            .withColumn("near_items", F.coalesce("near_items", F.array().cast("array<string>")))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
             .drop("row"))

@@ -46,7 +46,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-                        "contaminated")
+                        "contaminated", F.size("near_items").cast("long").alias("n_near_items"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
