@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import (
-    decontamination, html_text, katz, quality, sentencepiece_codec, sharding, simhash, token_counts, toxicity,
+    decontamination, html_text, katz, personal_data, quality, sentencepiece_codec, sharding, simhash,
+    source_divergence, token_counts, toxicity, vector_codes,
 )
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -85,3 +86,27 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return sharding.assign_shards(table(spark, source_dir, "documents"))
+
+
+def source_divergence_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and each source's most over-used terms."""
+    return source_divergence.divergence(table(spark, source_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what is written plainly, and all spans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = personal_data.find_in_documents(table(spark, source_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    return found.select(
+        "doc_id", *[F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in personal_data.KINDS],
+        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def vector_code_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-quantised code and error of every usable vector."""
+    codes, codebooks = vector_codes.compress(table(spark, source_dir, "embeddings"))
+    return codes.withColumn("codebooks_sha256", F.lit(vector_codes.codebooks_digest(codebooks)))
