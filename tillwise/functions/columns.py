@@ -26,6 +26,14 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     return finite_or_null(F.try_divide(col(num).cast("double"), col(den).cast("double")))
 
 
+def exact(value: str | Column) -> Column:
+    """A double as a decimal with ten places, whose sums don't depend on the order of the rows.
+
+    Null outside the decimal's range, which ends at 10^18.
+    """
+    return col(value).try_cast("decimal(28,10)")
+
+
 def day_of_week(date: str | Column) -> Column:
     """Monday 0 to Sunday 6."""
     return F.weekday(col(date)).cast("int")

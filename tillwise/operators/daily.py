@@ -27,12 +27,16 @@ from tillwise.session import checkpoint_root
 def country_day_partials(clean: DataFrame) -> DataFrame:
     """Units, value and line count per (StockCode, Country, date); null dates kept.
 
+    Line values are summed as decimals, so that a price has the same last bits
+    on any cluster; the few too large for that are summed apart in ``excess``.
     Incremental jobs keep this level as state, since the country ranking and
     so the buckets can change as lines arrive.
     """
-    return clean.groupBy("StockCode", "Country", "date").agg(
+    value = F.col("UnitPrice") * F.col("Quantity")
+    return clean.withColumn("_value", value).groupBy("StockCode", "Country", "date").agg(
         F.sum("Quantity").alias("qty"),
-        F.sum(F.col("UnitPrice") * F.col("Quantity")).alias("value"),
+        F.sum(X.exact("_value")).alias("value"),
+        F.sum(F.when(X.exact("_value").isNull(), F.col("_value"))).alias("excess"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
@@ -46,9 +50,10 @@ def daily_from_partials(partials: DataFrame, top: DataFrame) -> DataFrame:
     """Daily qty and quantity-weighted price per (StockCode, Country_top, date)."""
     dated = with_country_bucket(partials.filter(F.col("date").isNotNull()), top)
     return (dated.groupBy(*schemas.DAILY_KEY)
-            .agg(F.sum("qty").alias("qty"), F.sum("value").alias("value"))
+            .agg(F.sum("qty").alias("qty"), F.sum("value").alias("value"), F.sum("excess").alias("excess"))
             .select(*schemas.DAILY_KEY, F.col("qty").cast("bigint").alias("qty"),
-                    X.safe_ratio("value", "qty").alias("price")))
+                    X.safe_ratio(F.coalesce(F.col("value").cast("double"), F.lit(0.0))
+                                 + F.coalesce("excess", F.lit(0.0)), "qty").alias("price")))
 
 
 def materialised(df: DataFrame) -> DataFrame:

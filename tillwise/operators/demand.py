@@ -64,12 +64,16 @@ def category_list(daily: DataFrame) -> list[str]:
 def feature_scaling_stats(train: DataFrame) -> DataFrame:
     """(feature, mean, std, scale) for the numeric features over training rows.
 
-    std is the population deviation; scale is std, or 1 where std is 0.
+    std is the population deviation; scale is std, or 1 where std is 0. Sums
+    are exact, so the model's inputs don't depend on the order of the rows.
     """
     aggs = []
     for name in schemas.NUMERIC_FEATURES:
         v = F.col(name).cast("double")
-        aggs += [F.avg(v).alias(f"m_{name}"), F.stddev_pop(v).alias(f"s_{name}")]
+        mean = F.avg(X.exact(v)).cast("double")
+        spread = F.sqrt(F.greatest(F.avg(X.exact(v * v)).cast("double") - mean * mean, F.lit(0.0)))
+        aggs += [mean.alias(f"m_{name}"),
+                 F.when(F.min(v) == F.max(v), F.lit(0.0)).otherwise(spread).alias(f"s_{name}")]
     stack = ", ".join(f"'{n}', m_{n}, s_{n}" for n in schemas.NUMERIC_FEATURES)
     return (train.agg(*aggs)
             .selectExpr(f"stack({len(schemas.NUMERIC_FEATURES)}, {stack}) as (feature, mean, std)")
