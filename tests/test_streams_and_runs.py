@@ -83,31 +83,49 @@ def test_panel_store_equals_full_preparation_after_a_pause(spark, scratch_dir):
     assert set(stats) == {r["StockCode"] for r in D.sku_price_stats(want).collect()}
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+def _rows_written(store, table="daily"):
+    """Rows of the newest run of a table."""
+    return store.progress()["runs"][table][-1]["rows"]
+
+
+def test_merges_store_only_changed_rows_and_equal_a_full_preparation(spark, scratch_dir):
     # Invented sales of twelve products; UK stays the only ranked country until FR overtakes it.
-    settings = Settings(top_countries=1, min_obs=1)
-    base = [(str(i), f"P{i}", 2, "2024-01-05 09:00:00", 1.0, "FR" if i == 3 else "UK") for i in range(12)]
-    late = [("20", "P5", 4, "2024-01-04 09:00:00", 3.0, "UK")]
-    rush = [(str(30 + i), "P7", 1, "2024-01-06 09:00:00", 2.0, "FR") for i in range(20)]
+    settings = Settings(top_countries=1, min_obs=2)
+    base = [(f"{i}-{day}", f"P{i}", 2, f"2024-01-{day:02} 09:00:00", 1.0, "FR" if i == 3 else "UK")
+            for i in range(12) for day in range(1, 11)]
+    late = [("20", "P5", 4, "2024-01-09 10:00:00", 3.0, "UK")]
+    sparse = [("21", "P99", 1, "2024-01-09 10:00:00", 3.0, "UK")]
+    rush = [(str(300 + i), "P7", 1, "2024-01-06 09:00:00", 2.0, "FR") for i in range(200)]
+    dense = [("22", "P99", 1, "2024-01-02 10:00:00", 5.0, "UK")]
     store = DailyPanelStore(spark, os.path.join(scratch_dir, "panel"), settings)
+    store.initialise(lines_frame(spark, base))
 
-    def files_by_sku():
-        return {r["StockCode"]: r["file"] for r in
-                store.daily().select("StockCode", F.input_file_name().alias("file")).distinct().collect()}
+    merged = list(base)
+    for batch, changed in ((late, 2), (sparse, None), (rush, None), (dense, None), (base[:1], None)):
+        store.merge(_standard_arrivals(spark, batch))
+        merged += batch
+        if changed:  # the corrected day and the one after it, whose rolling means hold it
+            assert _rows_written(store) == changed and len(store.progress()["runs"]["daily"]) == 2
+        want = D.prepare_daily(lines_frame(spark, merged), settings)
+        assert sorted(map(tuple, store.daily().collect())) == sorted(map(tuple, want.collect()))
+        assert sorted(map(tuple, store.sku_stats().collect())) == sorted(map(tuple, D.sku_price_stats(want).collect()))
+    assert {r["Country_top"] for r in store.daily().collect()} == {"FR", "Other"}
 
-    def matches(rows):
-        got = sorted(tuple(r) for r in store.daily().collect())
-        return got == sorted(tuple(r) for r in D.prepare_daily(lines_frame(spark, rows), settings).collect())
 
-    store.initialise(lines_frame(spark, base))
-    before = files_by_sku()
-    store.merge(_standard_arrivals(spark, late))
-    after = files_by_sku()
-    rewritten = {sku for sku in before if before[sku] != after[sku]}
-    assert "P5" in rewritten and len(rewritten) < 6 and matches(base + late)
-    store.merge(_standard_arrivals(spark, rush))
-    assert matches(base + late + rush)
-    assert {r["Country_top"] for r in store.daily().collect()} == {"FR", "Other"}
+def test_many_merges_leave_few_runs_and_readers_keep_their_version(spark, scratch_dir):
+    store = DailySalesStore(spark, os.path.join(scratch_dir, "daily"))
+    store.merge_stream_batch(lines_frame(spark, [(str(i), f"P{i}", 1, "2024-01-01 09:00:00", 1.0, "UK")
+                                                 for i in range(64)]), 0, "ckpt")
+    for day in range(1, 9):
+        reader = store.daily()
+        store.merge_stream_batch(lines_frame(spark, [(f"d{day}", "P1", 1, f"2024-02-{day:02} 09:00:00", 2.0, "UK")]),
+                                 day, "ckpt")
+        assert reader.count() == 63 + day  # as it was when the reader began
+    assert store.daily().count() == 72
+    assert len(store.progress()["runs"]["daily"]) <= 5
+    # Folders dropped more than three merges ago are gone; another process would find the rest.
+    assert len(store.unused_folders()) < 12
+    assert store.daily().count() == 72
 
 
 def test_a_replayed_stream_batch_counts_once(spark, scratch_dir):

@@ -14,7 +14,7 @@ TS_NTZ, DATE, BOOL = T.TimestampNTZType(), T.DateType(), T.BooleanType()
 _TYPES = {
     "string": S, "bigint": L, "double": D, "int": I, "timestamp_ntz": TS_NTZ,
     "date": DATE, "boolean": BOOL, "binary": T.BinaryType(),
-    "array<string>": T.ArrayType(S), "array<double>": T.ArrayType(D),
+    "decimal": T.DecimalType(38, 10), "array<string>": T.ArrayType(S), "array<double>": T.ArrayType(D),
 }
 
 

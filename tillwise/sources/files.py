@@ -50,6 +50,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         source, target, overwrite)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they wrote in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def source_identity(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, lengths and modification times of all files under ``paths``.
 
