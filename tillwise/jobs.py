@@ -12,18 +12,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.config import DEFAULT, Settings
 from tillwise.operators import backtest as B
+from tillwise.operators import cancellations as CA
 from tillwise.operators import cleaning as C
 from tillwise.operators import daily as D
 from tillwise.operators import demand as M
 from tillwise.operators import pricing as P
 from tillwise.operators import reports as R
 from tillwise.operators import split as SP
+from tillwise.operators import uncertainty as U
 from tillwise.plans import incremental as INC
 from tillwise.plans import optimization as RUN
+from tillwise.plans import price_runs as PR
 from tillwise.plans import workbooks as WB
 from tillwise.plans.prepare import read_daily, store_prepared
 from tillwise.session import stable_folder, work_folder
@@ -218,6 +222,11 @@ def series_price_history(spark: SparkSession, source_dir: str,
     return R.series_price_history(daily_of(spark, source_dir, settings))
 
 
+def match_cancellations(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every cancellation with the time of the sale it undoes in full."""
+    return CA.match_cancellations(lines_of(spark, source_dir), settings)
+
+
 # -- time split and model inputs --------------------------------------------
 
 def holdout_cutoff(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -430,6 +439,46 @@ def proposal_validation(spark: SparkSession, source_dir: str,
     return R.proposal_validation(proposals_of(spark, source_dir), daily, cutoff)
 
 
+def backtest_proposals_in_force(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """What each price proposal would have earned on the holdout days when it was the latest one."""
+    model, proposals = demand_model(spark, source_dir, settings), proposals_of(spark, source_dir)
+    rows = B.proposals_in_force(holdout_frame(spark, source_dir, settings), proposals)
+    return B.proposal_results(proposals, B.backtest_rows(rows, model, settings, carried=("proposal_id", "qty")))
+
+
+def uplift_interval(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The backtest's uplift with the range it would have over other draws of products."""
+    return U.uplift_interval(backtest_prices(spark, source_dir, settings), seed=settings.seed)
+
+
+# -- other states of the data -------------------------------------------------
+
+def _price_run(spark: SparkSession, source_dir: str, settings: Settings) -> PR.PriceRun:
+    """The session's own panel and model."""
+    return PR.PriceRun(daily_of(spark, source_dir, settings), demand_model(spark, source_dir, settings), settings)
+
+
+def walk_forward_backtest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The backtest repeated at past cutoffs, each with what was known then."""
+    return PR.walk_forward_backtest(spark, daily_of(spark, source_dir, settings), settings,
+                                    newest=demand_model(spark, source_dir, settings))
+
+
+def recommendation_stability(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Recommendations beside those of a run without the last week of sales."""
+    current = _price_run(spark, source_dir, settings)
+    last = current.daily.agg(F.max("date")).first()[0]
+    week_ago = PR.up_to(partials_of(spark, source_dir, settings), last and last - dt.timedelta(days=7))
+    return PR.recommendation_stability(PR.price_run(spark, week_ago, settings), current)
+
+
+def recommend_net_of_cancellations(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Recommendations beside those from sales that were not cancelled later."""
+    net = D.clean_partials(CA.without_undone_sales(lines_of(spark, source_dir), settings), settings)
+    return PR.recommendations_net_of_cancellations(
+        _price_run(spark, source_dir, settings), PR.price_run(spark, net, settings))
+
+
 # -- workbooks --------------------------------------------------------------
 
 def _uploads(spark: SparkSession, source_dir: str) -> DataFrame:
