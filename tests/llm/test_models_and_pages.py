@@ -182,3 +182,16 @@ def test_audit_finds_each_kind_of_damage(spark):
     found = {(r.page_id, r.status) for r in warc.audit(ours, warc.archive_records(damaged)).collect()
              if r.status != "moved"}
     assert found == {(4, "changed"), (2048, "changed"), (2999, "missing")}
+
+
+@pytest.mark.parametrize("html, lines", [
+    ('<article><h2 id="related-work">Related work</h2><p>x</article>', ["Related work", "x"]),
+    ('<article><p class="notice">ad<p>Real text<p>more</article>', ["Real text", "more"]),
+    ("<article>foo<img>bar <ruby>x<rt>y</rt></ruby>z <my-tag>a</my-tag>b</article>", ["foobar xyz ab"]),
+    ("<html><head><title>t</title><p>body text", ["body text"]),
+    ("<ul><li>a<ul><li>b</ul>c<li>d</ul><table><tr><td>e<td>f<tr><td>g</table>", list("abcdefg")),
+    ('<article><b>x<p>y</b>z</p><div class="share">tell</div></article>', ["x", "yz"]),
+    ('<p>Text</p><div id="comments"><p>Nice</p></div>', ["Text"]),
+])
+def test_lines_of_valid_pages_without_end_tags(html, lines):
+    assert [text for text, _ in html_text.page_lines(html)] == lines

@@ -12,6 +12,9 @@ text inside an ``<article>`` or ``<main>`` element is kept even if another
 page repeats it, since articles may quote each other. Reader comments are no
 articles, whichever element holds them.
 
+End tags that HTML allows to leave out are implied, so a marked paragraph ends
+where the next one begins. Inside an article only containers can be marked.
+
 Defined results: null or empty html gives empty text; a page whose host
 has no other content has nothing to compare with and keeps its unmarked lines;
 copies of a page are compared with the same neighbours; broken or unclosed markup is read as
@@ -38,14 +41,32 @@ from tillwise.llm.columns import stored
 DROPPED = frozenset(("script style noscript template head nav aside footer form button select textarea "
                      "iframe svg object dialog").split())
 DROPPED_OUTSIDE = frozenset({"header"})
-# Words in class, id or role that mark menus, adverts, notices and reader comments.
+# Words in class or role that mark menus, adverts, notices and reader comments.
 MARKED = frozenset(("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent "
                     "notice sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments respond "
                     "disqus share sharing social related newsletter subscribe popup modal footer").split())
-INLINE = frozenset(("a abbr b bdi bdo big cite code data dfn em font i ins kbd mark q s samp small span strike "
-                    "strong sub sup time tt u var wbr del label").split())
+# In an article only these can be marked: a heading or a phrase about sharing is text.
+CONTAINERS = frozenset("div section p ul ol dl table figure".split())
+# Elements that begin a text line of their own; all others, unknown ones too, run on within their line.
+BLOCKS = frozenset(("address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset "
+                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu "
+                    "nav ol optgroup option p pre search section summary table tbody td tfoot th thead title tr ul").split())
+# Elements whose end tag may be left out: what their start closes, and what keeps an outer one open.
+_AFTER_P = frozenset(("address article aside blockquote center details dialog dir div dl fieldset figcaption figure "
+                      "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table "
+                      "ul").split())
+_ROWS = frozenset("thead tbody tfoot".split())
+IMPLIED_ENDS = {
+    "li": (frozenset({"li"}), frozenset({"ul", "ol", "menu"})),
+    **dict.fromkeys(("dt", "dd"), (frozenset({"dt", "dd"}), frozenset({"dl"}))),
+    **dict.fromkeys(("td", "th"), (frozenset({"td", "th"}), frozenset({"table"}))),
+    "tr": (frozenset({"tr"}), frozenset({"table"})),
+    **dict.fromkeys(_ROWS, (_ROWS, frozenset({"table"}))),
+}
+IN_HEAD = frozenset("title meta link style script base noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RANGES_PER_PARTITION = 4  # ranges are dealt by hash, and several even out the tasks
+RANGE_BYTES = 8 << 20  # pages compared as one stream
+MOST_RANGES = 20_000  # larger tables get larger ranges, since the driver lists their edges
 ARTICLE = frozenset({"article", "main"})
 COMMENT = re.compile(r"(?:^|\s)(?:div-)?comments?(?:-(?:body|list|area|content|\d+))?(?:\s|$)")
 
@@ -68,32 +89,52 @@ class _Lines(HTMLParser):
         if line:
             self.lines.append((line, self._state()[1]))
 
+    def _close(self, tags: frozenset, within: frozenset = frozenset()) -> None:
+        """Close the innermost open element of ``tags``, unless one of ``within`` was opened after it."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in tags:
+                del self.open[i:]
+                return
+            if self.open[i][0] in within:
+                return
+
+    def _imply_ends(self, tag: str) -> None:
+        """Close elements whose end tag was left out before ``tag``."""
+        if tag not in IN_HEAD and any(e[0] == "head" for e in self.open[:2]):
+            self._close(frozenset({"head"}))
+        if tag in _AFTER_P or tag in IMPLIED_ENDS:
+            self._close(frozenset({"p"}), BLOCKS - {"p"})
+        if tag in IMPLIED_ENDS:
+            self._close(*IMPLIED_ENDS[tag])
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self.flush()
+        self._imply_ends(tag)
         if tag in VOID:
             return
         dropped, inside, comment = self._state()
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        comment = comment or (tag not in ("html", "body", "main") and bool(COMMENT.search(named)))
+        found = dict(attrs)
+        named = f"{found.get('class') or ''} {found.get('role') or ''}".lower()
+        # An id names what a heading is about, but on a container also what it holds.
+        named_or_id = f"{named} {found.get('id') or ''}".lower() if tag in CONTAINERS else named
+        comment = comment or (tag not in ("html", "body", "main") and bool(COMMENT.search(named_or_id)))
         if tag in ARTICLE and not inside and not comment:
             dropped, inside = False, True  # an unclosed menu before it doesn't swallow the article
         dropped = dropped or comment or tag in DROPPED or (tag in DROPPED_OUTSIDE and not inside) or (
-            tag not in ARTICLE and tag not in ("html", "body")
+            (tag in CONTAINERS if inside else tag not in ARTICLE and tag not in ("html", "body"))
             and not MARKED.isdisjoint(re.split(r"[^a-z]+", named)))
         self.open.append((tag, dropped, inside, comment))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self.flush()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        # The end of a phrase doesn't end the block around it.
+        self._close(frozenset({tag}), frozenset() if tag in BLOCKS or tag in DROPPED else BLOCKS)
 
     def handle_data(self, data: str) -> None:
         if not self._state()[0]:
@@ -220,8 +261,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.int64()), batch[2]], KEY)
 
     keys = stored(named.mapInArrow(digests, "host string, path string, digest long, tie long"), "page_keys")
-    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts, needed = page_ranges(keys, RANGES_PER_PARTITION * partitions)
+    n_bytes = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    starts, needed = page_ranges(keys, min(MOST_RANGES, 1 + n_bytes // RANGE_BYTES))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
