@@ -4,6 +4,7 @@ import io
 import zipfile
 
 from tillwise import schemas
+from tillwise.plans import workbooks as WB
 from tillwise.sources import workbooks as W
 
 
@@ -83,3 +84,42 @@ def test_sheets_align_by_normalised_header(spark):
     assert more == [2, 4]
     quarantined = {r["upload_id"]: r["reason"] for r in W.quarantine_records(decoded).collect()}
     assert quarantined == {2: "missing_columns", 3: "empty", 4: "unreadable: BadZipFile"}
+
+
+def test_values_beyond_their_column_and_rows_of_empty_cells(spark):
+    huge = make_workbook({"S": [HEAD_B, ["UK", "1", "A", "x", 1e30, "2024-01-05 10:00:00", 2.5, 7],
+                                ["UK", "2", "A", "x", 3, "2024-01-05 10:00:00", 2.5, 7], ["", "", ""]]})
+    uploads = spark.createDataFrame([(i, f"{i}.xlsx", None, c) for i, c in enumerate([huge, GOOD, make_workbook({"S": [HEAD_B]})])],
+                                    schemas.WORKBOOK_UPLOADS)
+    decoded = W.decode_uploads(uploads)
+    lines = W.decoded_lines(decoded)
+    assert [r["Quantity"] for r in lines.filter("upload_id = 0").orderBy("row_number").collect()] == [None, 3, None]
+    assert lines.filter("upload_id = 1").count() == 4
+    assert {r["upload_id"]: r["n_rows"] for r in W.validation_report(decoded).collect()} == {0: 3, 1: 4, 2: 0}
+    assert [tuple(r)[::2] for r in W.quarantine_records(decoded).collect()] == [(0, "quantities too large: 1")]
+
+
+def test_uploads_are_decoded_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+    uploads = spark.createDataFrame([(i, "a", None, GOOD) for i in range(40)], schemas.WORKBOOK_UPLOADS)
+    report = W.validation_report(W.decode_uploads(uploads))
+    assert report.select(F.spark_partition_id()).distinct().count() > 20
+
+
+def test_ingesting_again_changes_nothing(spark, scratch_dir, monkeypatch):
+    uploads = spark.createDataFrame([(1, "a", None, GOOD), (2, "b", None, b"")], schemas.WORKBOOK_UPLOADS)
+
+    def stop(decoded):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:
+        broken.setattr(W, "validation_report", stop)
+        try:
+            WB.ingest_uploads(spark, uploads, scratch_dir)
+        except KeyboardInterrupt:
+            pass
+    assert WB.read_workbook_lines(spark, scratch_dir).count() == 0
+    for batch in (uploads.filter("upload_id = 1"), uploads, uploads):
+        WB.ingest_uploads(spark, batch, scratch_dir)
+        assert WB.read_workbook_lines(spark, scratch_dir).count() == 4
+    assert [r["reason"] for r in WB.read_quarantine(spark, scratch_dir).collect()] == ["empty"]

@@ -490,10 +490,10 @@ def workbook_validation_report(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def ingest_workbooks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode every upload and append its lines to a table (rejects quarantined); return the table."""
+    """Decode every new upload and append its lines to a table (rejects quarantined); return the table."""
     out_dir = out_dir or work_folder(spark, "workbooks")
-    paths = WB.ingest_uploads(spark, _uploads(spark, source_dir), out_dir)
-    return WB.read_workbook_lines(spark, paths.lines)
+    WB.ingest_uploads(spark, _uploads(spark, source_dir), out_dir)
+    return WB.read_workbook_lines(spark, out_dir)
 
 
 def prepare_from_workbooks(spark: SparkSession, source_dir: str,

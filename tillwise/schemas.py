@@ -110,6 +110,9 @@ WORKBOOK_REPORT = struct(
     "missing_columns array<string>, accepted boolean"
 )
 
+WORKBOOK_QUARANTINE = struct(
+    "upload_id bigint, file_name string, reason string, missing_columns array<string>")
+
 MODEL_METADATA = struct(
     "countries array<string>, features array<string>, target string, "
     "mae_log_qty_holdout double, cutoff_date string"

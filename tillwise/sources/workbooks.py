@@ -44,6 +44,8 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 NUMBER_COLUMNS = {"Quantity", "UnitPrice"}
 LINES_PER_BATCH = 10_000
+LAST_ROW = 2 ** 31 - 1
+TASKS_PER_CORE = 4  # files differ in size, so several small shares even out the tasks
 
 DECODED = schemas.struct(
     "upload_id bigint, file_name string, record string, readable boolean, n_sheets int, "
@@ -144,21 +146,24 @@ def _row_elements(sheet: IO[bytes]) -> Iterator[ET.Element]:
 
 
 def read_sheet_rows(sheet: IO[bytes], shared: list[str]) -> Iterator[tuple[int, dict]]:
-    """(row number, {column index: value}) of every row with at least one value."""
+    """(row number, {column index: value}) of every row with at least one cell, even if all are empty."""
     next_row = 1
     for row in _row_elements(sheet):
         number = int(row.get("r")) if row.get("r") else next_row
+        if number > LAST_ROW:
+            raise ValueError(f"row {number}")
         next_row = number + 1
         values = {}
         next_col = 0
-        for cell in row.iter(_q("c")):
+        cells = row.findall(_q("c"))
+        for cell in cells:
             ref = cell.get("r")
             col = column_index(ref) if ref else next_col
             next_col = col + 1
             value = _cell_value(cell, shared)
             if value is not None:
                 values[col] = value
-        if values:
+        if cells:
             yield number, values
 
 
@@ -295,7 +300,9 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Decoded records of every upload (file and line records, see module doc)."""
-    spread = uploads.select("upload_id", "file_name", "content").repartition("upload_id")
+    # A stated number of partitions is kept; otherwise these few small rows would be merged into one task.
+    n_tasks = TASKS_PER_CORE * uploads.sparkSession.sparkContext.defaultParallelism
+    spread = uploads.select("upload_id", "file_name", "content").repartition(n_tasks, "upload_id")
     return spread.mapInPandas(_decode_batches, DECODED)
 
 
@@ -306,18 +313,23 @@ def validation_report(decoded: DataFrame) -> DataFrame:
 
 
 def quarantine_records(decoded: DataFrame) -> DataFrame:
-    """Rejected uploads with the reason, and accepted ones whose invoice times can't all be read.
+    """Rejected uploads with the reason, and accepted ones with values that their column can't hold.
 
-    Such lines are kept with a null time; the reason counts them.
+    Such lines are kept with a null in that place; the reason counts them.
     """
     rejected = decoded.filter((F.col("record") == "file") & ~F.col("accepted")).select(
         "upload_id", "file_name", "reason", "missing_columns")
-    undated = F.col("InvoiceDate").isNotNull() & F.col("InvoiceDate").try_cast("timestamp_ntz").isNull()
-    partly = (decoded.filter((F.col("record") == "line") & undated).groupBy("upload_id", "file_name")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("upload_id", "file_name", F.concat(F.lit("unreadable dates: "), F.col("n").cast("string"))
-                      .alias("reason"), F.array().cast("array<string>").alias("missing_columns")))
-    return rejected.unionByName(partly)
+
+    def unread(column: str, type_name: str) -> F.Column:
+        return F.count_if(F.col(column).isNotNull() & F.col(column).try_cast(type_name).isNull())
+
+    counted = decoded.filter(F.col("record") == "line").groupBy("upload_id", "file_name").agg(
+        unread("InvoiceDate", "timestamp_ntz").alias("dates"), unread("Quantity", "bigint").alias("quantities"))
+    partly = counted.selectExpr("upload_id", "file_name", "stack(2, 'unreadable dates: ', dates, "
+                                "'quantities too large: ', quantities) as (what, n)").filter("n > 0")
+    return rejected.unionByName(partly.select(
+        "upload_id", "file_name", F.concat("what", F.col("n").cast("string")).alias("reason"),
+        F.array().cast("array<string>").alias("missing_columns")))
 
 
 def decoded_lines(decoded: DataFrame) -> DataFrame:
@@ -325,7 +337,7 @@ def decoded_lines(decoded: DataFrame) -> DataFrame:
     lines = decoded.filter(F.col("record") == "line")
     return lines.select(
         "upload_id", "sheet_name", "row_number", "InvoiceNo", "StockCode", "Description",
-        F.col("Quantity").cast("bigint").alias("Quantity"),
+        F.col("Quantity").try_cast("bigint").alias("Quantity"),
         F.col("InvoiceDate").try_cast("timestamp_ntz").alias("InvoiceDate"),
         "UnitPrice", "CustomerID", "Country")
 

@@ -52,8 +52,7 @@ def read_stream_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = schemas.struct(
-        "upload_id bigint, file_name string, reason string, missing_columns array<string>")
+    schema = schemas.WORKBOOK_QUARANTINE
     path = f"{out_dir}/quarantine"
     if not files.path_exists(spark, path):
         return spark.createDataFrame([], schema)
