@@ -19,6 +19,7 @@ from tillwise.config import DEFAULT, Settings
 from tillwise.operators import backtest as B
 from tillwise.operators import cancellations as CA
 from tillwise.operators import cleaning as C
+from tillwise.operators import customers as CU
 from tillwise.operators import daily as D
 from tillwise.operators import demand as M
 from tillwise.operators import pricing as P
@@ -222,6 +223,15 @@ def series_price_history(spark: SparkSession, source_dir: str,
     return R.series_price_history(daily_of(spark, source_dir, settings))
 
 
+def active_customers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
+                     out_dir: str | None = None) -> DataFrame:
+    """Distinct customers per country over the last day, four weeks and year; the summaries are stored."""
+    path = f"{out_dir or work_folder(spark, 'customers')}/customer_summaries"
+    summaries = CU.customer_summaries(clean_transactions(spark, source_dir, settings))
+    summaries.write.mode("overwrite").parquet(path)
+    return CU.active_customers(spark.read.schema(summaries.schema).parquet(path))
+
+
 def match_cancellations(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Every cancellation with the time of the sale it undoes in full."""
     return CA.match_cancellations(lines_of(spark, source_dir), settings)
@@ -527,7 +537,7 @@ def panel_store(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
     after the last merged LoadedAt.
     """
     current, legacy = invoice_sheets(source_dir)
-    root = root or stable_folder(spark, "panel_store", {
+    root = root or stable_folder(spark, "panel_runs", {
         "source_dir": source_dir.rstrip("/"), "settings": settings.as_dict(),
         "legacy": files.source_identity(spark, [legacy.path])})
     store = INC.DailyPanelStore(spark, root, settings)
@@ -544,3 +554,8 @@ def upsert_daily_features(spark: SparkSession, source_dir: str,
 def upsert_sku_stats(spark: SparkSession, source_dir: str,
                      settings: Settings = DEFAULT) -> DataFrame:
     return panel_store(spark, source_dir, settings).sku_stats()
+
+
+def median_price_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Price statistics of every SKU as they were known on each day it sold."""
+    return panel_store(spark, source_dir, settings).price_history()

@@ -12,6 +12,9 @@ per-SKU aggregate reuses that partitioning.
 
 from __future__ import annotations
 
+from bisect import insort
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,6 +166,32 @@ def sku_price_stats(daily: DataFrame) -> DataFrame:
     )
 
 
+def _running_prices(rows: pa.Table) -> pa.Table:
+    """One SKU's price statistics on each of its dates, over the rows up to it."""
+    rows = rows.sort_by("date")
+    dates, found, seen = rows["date"].to_pylist(), [], []
+    for i, price in enumerate(rows["price"].to_pylist()):
+        if price is not None:
+            insort(seen, price)
+        if i + 1 == len(dates) or dates[i + 1] != dates[i]:
+            half = len(seen) // 2
+            middle = None if not seen else seen[half] if len(seen) % 2 else (seen[half - 1] + seen[half]) / 2
+            found.append((dates[i], i + 1, seen[0] if seen else None, seen[-1] if seen else None, middle))
+    columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.date32(), pa.int64(), *[pa.float64()] * 3))]
+    return pa.table([pa.array([rows["StockCode"][0].as_py()] * len(found)), *columns], schemas.PRICE_HISTORY.names)
+
+
+def price_history(daily: DataFrame) -> DataFrame:
+    """sku_price_stats as of every date on which the SKU sold, buckets pooled.
+
+    Spark has no running median: its window would sort each date's history
+    anew. A SKU has at most one row per day and bucket, so a task keeps its
+    prices in order while it walks through them.
+    """
+    return daily.select("StockCode", "date", "price").groupBy("StockCode").applyInArrow(
+        _running_prices, schemas.PRICE_HISTORY)
+
+
 def approx_sku_price_stats(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
     """As sku_price_stats, with a Greenwald-Khanna median of rank error <= n / accuracy.
 
@@ -251,6 +280,11 @@ sku_stats AS (
 
 SKU_PRICE_STATS_SQL = f"WITH {SKU_PRICE_STATS_SQL_CTE} SELECT * FROM sku_stats"
 
+MEDIAN_PRICE_HISTORY_SQL = f"""WITH {FEATURES_SQL_CTE}
+SELECT DISTINCT StockCode, date, count(*) OVER w AS n_rows, min(price) OVER w AS hist_min_price,
+       max(price) OVER w AS hist_max_price, median(price) OVER w AS median_price
+FROM prepared WINDOW w AS (PARTITION BY StockCode ORDER BY date RANGE UNBOUNDED PRECEDING)"""
+
 SERIES_COVERAGE_SQL = f"""WITH {DAILY_SQL_CTE},
 series AS (
     SELECT StockCode, Country_top, count(*) AS n_days, min(date) AS first_date,

@@ -21,6 +21,7 @@ ORACLE_SQL = {
     "dense_skus": daily.DENSE_SKUS_SQL,
     "prepare_daily": daily.PREPARE_DAILY_SQL,
     "sku_price_stats": daily.SKU_PRICE_STATS_SQL,
+    "median_price_history": daily.MEDIAN_PRICE_HISTORY_SQL,
     "series_coverage": daily.SERIES_COVERAGE_SQL,
     "late_arrival_report": reports.LATE_ARRIVAL_REPORT_SQL,
     "approx_top_skus_by_units": reports.APPROX_TOP_SKUS_BY_UNITS_SQL,

@@ -83,6 +83,11 @@ SKU_STATS = struct(
     "StockCode string, hist_min_price double, hist_max_price double, median_price double"
 )
 
+PRICE_HISTORY = struct(
+    "StockCode string, date date, n_rows bigint, hist_min_price double, hist_max_price double, "
+    "median_price double"
+)
+
 PRICE_PROPOSALS = struct(
     "proposal_id bigint, StockCode string, Country_top string, recommended_price double, "
     "proposed_by string, proposed_at timestamp_ntz"
