@@ -529,7 +529,7 @@ def resume_price_optimization(spark: SparkSession, source_dir: str,
 # -- incremental panel -------------------------------------------------------
 
 def panel_store(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
-                root: str | None = None, batch_days: int = 90) -> INC.DailyPanelStore:
+                root: str | None = None, batch_days: int = 180) -> INC.DailyPanelStore:
     """A stored panel initialised from the legacy sheet and caught up on the current one.
 
     The store lives in a folder named by the source folder and settings, so
