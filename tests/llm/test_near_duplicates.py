@@ -65,6 +65,16 @@ def test_odd_rows_and_extra_columns(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    copies = "one two three four five six seven eight nine ten"
+    rows = [(None, "a unique text without an id and some more words", "x"), (7, copies, "x"), (7, copies, "x"),
+            (7, copies, "y"), (None, copies, "x"), (7, "another text of its own under the same id as before", "x"),
+            (None, None, None), (None, None, None)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, component string"))
+    got = sorted((r.text or "", r.doc_id) for r in kept.collect())
+    assert [t for t, _ in got] == sorted({r[1] or "" for r in rows}) and dict(got)[copies] == 7
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 9)] + [(104, 200)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -254,9 +254,12 @@ def judge(docs: DataFrame, labels: DataFrame, **learning) -> DataFrame:
     The statistics are computed once and stored; learning and the verdict read them.
     """
     own = [c for c in docs.columns if c not in STATISTICS and c not in ("text", "base_failed", "kept")]
+    clashing = {c: f"_own_{c}" for c in own if c in _shares()}  # kept aside under other names
+    docs, own = docs.withColumnsRenamed(clashing), [clashing.get(c, c) for c in own]
     stats = stored(text_statistics(docs.select(*own, "text")).drop("text"), "quality_statistics")
     known = labels.select("doc_id", "quality").dropDuplicates(["doc_id"])
     features = with_features(stats.select("doc_id", *STATISTICS))
     rules = learn_decision_list(features.join(known, "doc_id"), **learning)
     judged = with_features(stats).withColumn("base_failed", base_failed())
-    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules)).drop(*_shares())
+    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules)).drop(*_shares()).withColumnsRenamed(
+        {new: old for old, new in clashing.items()})

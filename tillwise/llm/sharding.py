@@ -73,7 +73,19 @@ def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 42) ->
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS, seed: int = 42) -> None:
-    """``docs`` written as one Parquet folder per shard, in slot order within each file."""
-    places = assign_shards(docs, n_shards, seed).select("doc_id", "shard", "slot")
-    (docs.join(places, "doc_id").repartition(n_shards, "shard")
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    """``docs`` written as one Parquet folder per shard, in slot order within each file.
+
+    Rows find their places by id and text; those that share both take theirs in turn, so every
+    row is written once, whether ids are missing, repeated or neither.
+    """
+    def numbered(rows: DataFrame, size: Column | str, crc: Column | str) -> DataFrame:
+        keyed = rows.withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", size, crc))
+        return keyed.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0))))
+
+    text = text_or_empty().cast("binary")
+    places = numbered(assign_shards(docs, n_shards, seed), "size", "text_crc32").select(
+        "_key", "_copy", F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
+    rows = numbered(docs, (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long"), F.crc32(text))
+    (rows.join(places, ["_key", "_copy"]).repartition(n_shards, "_shard").sortWithinPartitions("_shard", "_slot")
+     .select(*[c for c in docs.columns if c not in ("shard", "slot")], F.col("_shard").alias("shard"),
+             F.col("_slot").alias("slot")).write.partitionBy("shard").parquet(path))

@@ -69,16 +69,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(majority, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every document."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                 ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The long columns ``ids`` and the ``fingerprint`` (its 64 bits as a signed long) of every document."""
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
+            bits = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(len(ids))),
                                np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits.view(np.int64))],
+                                             [*ids, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(per_batch, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{name} long" for name in (*ids, "fingerprint"))
+    return docs.select(*ids, "text").mapInArrow(per_batch, schema)
 
 
 def _signed(bits: int) -> int:
@@ -172,6 +174,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of every component."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(found.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """``docs`` with one row of every component: that with the smallest ``doc_id``, nulls last.
+
+    Rows are told apart by a hash of all their columns, so ids may be missing or repeated.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    prints = stored(fingerprints(rows, shingle_words, ("doc_id", "_row")), "row_fingerprints")
+    linked = link_fingerprints(prints.select(F.col("_row").alias("doc_id"), "fingerprint"), max_bits)
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    chosen = stored(prints.join(linked, prints["fingerprint"] == linked["fp"]).groupBy("component")
+                    .agg(first.alias("_row")).select("_row"), "kept_rows")
+    kept = rows.join(chosen, "_row", "left_semi")
+    repeated = (prints.join(chosen, "_row", "left_semi").groupBy("_row").agg(F.count(F.lit(1)).alias("n"))
+                .filter("n > 1").select("_row"))
+    if not repeated.isEmpty():  # rows that are equal in every column
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(
+            kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*docs.columns)
