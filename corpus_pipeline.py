@@ -4,6 +4,9 @@ Every stage takes the documents its predecessor kept and returns those it
 keeps, with the columns of the ``documents`` table; the last returns token ids
 with their spans in the text. ``run`` writes each stage's result as Parquet in
 the shared checkpoint folder and hands the stored table on.
+
+Stages that reject documents do so by ``doc_id``: rows that share an id go
+together, and a row without one is never rejected.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The smallest doc_id of every group of near-duplicates."""
-    return simhash.keep_one_of_each(docs).select(*docs.columns)
+    """One document of every group of near-duplicates."""
+    return simhash.keep_one_of_each(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
