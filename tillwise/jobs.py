@@ -22,8 +22,11 @@ from tillwise.operators import cleaning as C
 from tillwise.operators import customers as CU
 from tillwise.operators import daily as D
 from tillwise.operators import demand as M
+from tillwise.operators import model_comparison as MC
+from tillwise.operators import price_plan as PP
 from tillwise.operators import pricing as P
 from tillwise.operators import reports as R
+from tillwise.operators import sensitivity as SE
 from tillwise.operators import split as SP
 from tillwise.operators import uncertainty as U
 from tillwise.plans import incremental as INC
@@ -330,6 +333,12 @@ def holdout_error_by_sku(spark: SparkSession, source_dir: str,
     return M.holdout_error_by_sku(_scored_holdout(spark, source_dir, settings))
 
 
+def demand_model_comparison(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The model's holdout error beside that of a model without the day's own sales, and of simple forecasts."""
+    daily, full = daily_of(spark, source_dir, settings), demand_model(spark, source_dir, settings)
+    return MC.compare(MC.forecasts(daily, full, MC.fit_without_own_day(daily, full.cutoff, settings)))
+
+
 # -- pricing ----------------------------------------------------------------
 
 def _context(spark, source_dir, settings) -> DataFrame:
@@ -354,6 +363,12 @@ def price_tradeoffs(spark: SparkSession, source_dir: str, settings: Settings = D
     return P.price_tradeoffs(profit_curves(spark, source_dir, settings))
 
 
+def volume_keeping_price_plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The most profitable prices that together sell as many units as median prices would."""
+    model = demand_model(spark, source_dir, settings)
+    return PP.volume_keeping_plan(P.scored_grid(_context(spark, source_dir, settings), model, settings))
+
+
 def recommend_prices(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
                      out_dir: str | None = None) -> DataFrame:
     """Recommendations, highest predicted profit first, stored as Parquet with a CSV export."""
@@ -461,6 +476,13 @@ def uplift_interval(spark: SparkSession, source_dir: str, settings: Settings = D
     return U.uplift_interval(backtest_prices(spark, source_dir, settings), seed=settings.seed)
 
 
+def settings_sensitivity(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The backtest's uplift under other cost ratios and price ranges, with the same model."""
+    model = demand_model(spark, source_dir, settings)
+    return SE.settings_sensitivity(_context(spark, source_dir, settings), holdout_frame(spark, source_dir, settings),
+                                   model, settings)
+
+
 # -- other states of the data -------------------------------------------------
 
 def _price_run(spark: SparkSession, source_dir: str, settings: Settings) -> PR.PriceRun:
