@@ -58,6 +58,26 @@ def test_shared_prefixes_give_the_best_segmentations():
     assert token_counts.count_words(words, scores) == {w: best(w) for w in words}
 
 
+def test_token_counts_follow_the_corpus(spark, model):
+    """Piece scores are the shares in the model's own segmentation; its counts come out nearly the same."""
+    rng = np.random.default_rng(3)
+    vocabulary = ["the", "of", "Unbelievable", "counting", "tokenisation", "x9q", "é한", "antidisestablishment"]
+    texts = [t for t in TEXTS if "▁" not in (t or "")] + [" ".join(rng.choice(vocabulary, 30)) for _ in range(40)]
+    docs = spark.createDataFrame([(i % 45, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n long")
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    own = [[library.encode(w) for w in (t or "").split()] for t in texts]
+    used = Counter(i for t in own for w in t for i in w)
+    ordinary = [i for i in range(len(library)) if not (library.is_control(i) or library.is_byte(i) or library.is_unknown(i))]
+    total = sum(used.get(i, 0.5) for i in ordinary)
+    assert token_counts.piece_scores(docs, model) == pytest.approx(
+        {library.id_to_piece(i): np.log(used.get(i, 0.5) / total) for i in ordinary})
+
+    got = token_counts.count_tokens(docs, model).collect()
+    assert sorted((r["doc_id"], r["n_words"]) for r in got) == sorted((i % 45, len((t or "").split())) for i, t in enumerate(texts))
+    assert sum(r["n_tokens"] for r in got) == pytest.approx(sum(len(w) for t in own for w in t), rel=0.03)
+    assert token_counts.count_tokens(docs.limit(0), model).count() == 0
+
+
 @pytest.mark.parametrize("order, held_share", [(2, katz.HELD_SHARE), (2, 0.01), (3, katz.HELD_SHARE), (3, 1.0), (4, 0.01)])
 def test_language_model_equals_a_plain_one(spark, monkeypatch, order, held_share):
     """Whether runs are held by the tasks or looked up, scores are those of the whole model."""

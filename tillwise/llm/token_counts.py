@@ -8,8 +8,9 @@ reused and only the new letters are computed. The count at each word's end is
 kept for the following batches.
 
 Piece scores come from the model. A merge-ranked vocabulary has ranks and no
-probabilities; its pieces get the log probability that Zipf's law gives their
-rank. Characters outside the vocabulary cost one token per UTF-8 byte.
+probabilities; its pieces get the share that they have of the corpus as the
+model itself cuts it. Characters outside the vocabulary cost one token per
+UTF-8 byte.
 
 Defined results: null or empty text has no words and no tokens; equal scores
 prefer fewer tokens. Extra columns of the input are ignored.
@@ -17,11 +18,13 @@ prefer fewer tokens. Extra columns of the input are ignored.
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.llm.sentencepiece_codec import SPACE, Codec
 
@@ -29,16 +32,54 @@ MAX_CACHED_WORDS = 400_000
 UNKNOWN_BYTE_PENALTY = 10.0
 
 
-def piece_scores(codec: Codec) -> dict[str, float]:
-    """Log probability of every ordinary piece of the model."""
+def words_of(text: str | None) -> list[str]:
+    return [SPACE + w for w in (text or "").split()]
+
+
+def model_scores(codec: Codec) -> tuple[dict[str, float], bool]:
+    """The model's score of every ordinary piece, and whether these are merge ranks (whole numbers)."""
     model = codec.processor
     pieces = {model.id_to_piece(i): model.get_score(i) for i in range(len(model))
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
-    ranked = sorted(pieces, key=pieces.get, reverse=True)
-    if [pieces[p] for p in ranked[:100]] != [-float(i) for i in range(100)]:
-        return pieces
-    total = sum(1 / (r + 2.7) for r in range(len(ranked)))
-    return {p: -math.log((r + 2.7) * total) for r, p in enumerate(ranked)}
+    return pieces, all(map(float.is_integer, pieces.values()))
+
+
+def count_pieces(docs: DataFrame, model: bytes) -> dict[int, int]:
+    """How often the model uses each piece id in all words; tasks cut each distinct word once."""
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(model)
+        used = np.zeros(len(codec.processor), np.int64)
+        words: Counter = Counter()
+
+        def add_words() -> None:
+            cut = codec.segmenter.encode(list(words), num_threads=1)
+            repeats = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(ids) for ids in cut])
+            np.add.at(used, np.fromiter((i for ids in cut for i in ids), np.int64, len(repeats)), repeats)
+            words.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                words.update(words_of(text.as_py()))
+                if len(words) > MAX_CACHED_WORDS:
+                    add_words()
+        if words:
+            add_words()
+        ids = np.flatnonzero(used)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(used[ids])], ["id", "n"])
+
+    counted = docs.select("text").mapInArrow(per_task, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return {r["id"]: r["n"] for r in counted.collect()}  # at most one row for each piece of the model
+
+
+def piece_scores(docs: DataFrame, model: bytes) -> dict[str, float]:
+    """Log probability of every ordinary piece of the model; unused pieces count as half a use."""
+    codec = Codec(model)
+    scores, ranks_only = model_scores(codec)
+    if not ranks_only:
+        return scores
+    used = {codec.processor.id_to_piece(i): n for i, n in count_pieces(docs, model).items()}
+    counts = np.array([used.get(piece, 0.5) for piece in scores])
+    return dict(zip(scores, np.log(counts / counts.sum()).tolist()))
 
 
 def count_words(words: Iterable[str], scores: dict[str, float]) -> dict[str, int]:
@@ -70,13 +111,14 @@ def count_words(words: Iterable[str], scores: dict[str, float]) -> dict[str, int
 
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens`` of every whole text."""
+    scores = piece_scores(docs, model)
+
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = piece_scores(Codec(model))
         known: dict[str, int] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                texts = [[SPACE + w for w in (t.as_py() or "").split()] for t in part.column(1)]
+                texts = [words_of(t.as_py()) for t in part.column(1)]
                 unseen = set().union(*texts) - known.keys()
                 if len(known) + len(unseen) > MAX_CACHED_WORDS:
                     known.clear()
