@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -39,7 +40,9 @@ def smallest_reachable(values, near):
     return groups
 
 
-def test_groups_hold_everything_reachable_within_four_bits(spark):
+@pytest.mark.parametrize("n_blocks", range(6, 12))
+def test_groups_hold_everything_reachable_within_four_bits(spark, monkeypatch, n_blocks):
+    monkeypatch.setattr(simhash, "block_count", lambda n_prints, max_bits: n_blocks)
     rng = random.Random(7)
     prints = {}
     for centre in range(12):
@@ -56,6 +59,11 @@ def test_groups_hold_everything_reachable_within_four_bits(spark):
     assert {r.doc_id: r.component for r in got.collect()} == want
 
 
+def test_larger_tables_get_longer_keys():
+    counts = [simhash.block_count(10 ** e, 4) for e in range(11)]
+    assert counts == sorted(counts) and counts[0] == 6 and counts[10] > counts[6]
+
+
 def test_odd_rows_and_extra_columns(spark):
     docs = spark.createDataFrame([(5, None, 1), (3, "", 2), (9, "a b c d e f", 3), (8, "a b c d e f", 3)],
                                  "doc_id long, text string, component long")

@@ -126,6 +126,17 @@ def block_masks(max_bits: int, n_blocks: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, n_blocks - max_bits)]
 
 
+def block_count(n_prints: int, max_bits: int) -> int:
+    """The number of blocks with the least work for each fingerprint: its keys and the chance meetings under them.
+
+    More blocks make more keys, but longer ones.
+    """
+    def work(n_blocks: int) -> float:
+        return sum(1 + n_prints / 2 ** mask.bit_count() for mask in block_masks(max_bits, n_blocks))
+
+    return min(range(max_bits + 2, max_bits + 8), key=work)
+
+
 def _block_links(groups: DataFrame, max_bits: int, n_blocks: int) -> DataFrame:
     """Links between different groups, from pairs that agree on a block mask."""
     masks = block_masks(max_bits, n_blocks)
@@ -149,9 +160,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if max_bits >= 2:
         groups = _with_components(groups, connected_components(_neighbour_links(distinct)))
         groups = stored(groups, "fingerprint_groups")
-    # Longer keys for larger tables keep chance meetings below about one per fingerprint.
-    n_blocks = max_bits + (2 if distinct.count() < 1 << 22 else 3)
-    links = _block_links(groups, max_bits, n_blocks)
+    links = _block_links(groups, max_bits, block_count(distinct.count(), max_bits))
     return _with_components(groups, connected_components(links)).select("fp", "component")
 
 
