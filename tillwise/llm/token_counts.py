@@ -82,9 +82,19 @@ def piece_scores(docs: DataFrame, model: bytes) -> dict[str, float]:
     return dict(zip(scores, np.log(counts / counts.sum()).tolist()))
 
 
-def count_words(words: Iterable[str], scores: dict[str, float]) -> dict[str, int]:
-    """Tokens in the best segmentation of every word; ``words`` in any order."""
-    longest, floor = max(map(len, scores)), min(scores.values()) - UNKNOWN_BYTE_PENALTY
+def piece_endings(scores: dict[str, float]) -> dict[str, float | None]:
+    """Every ending of a piece, with its score if it is a piece itself."""
+    return {piece[i:]: scores.get(piece[i:]) for piece in scores for i in range(len(piece))}
+
+
+def count_words(words: Iterable[str], scores: dict[str, float],
+                endings: dict[str, float | None] | None = None) -> dict[str, int]:
+    """Tokens in the best segmentation of every word; ``words`` in any order.
+
+    ``endings`` are those of ``scores``, for callers that count more than once.
+    """
+    endings = endings or piece_endings(scores)
+    floor = min(scores.values()) - UNKNOWN_BYTE_PENALTY
     counts, before = {}, ""
     forward = [(0.0, 0)]  # per prefix length: best score and minus its number of tokens
     for word in sorted(words):
@@ -98,8 +108,10 @@ def count_words(words: Iterable[str], scores: dict[str, float]) -> dict[str, int
             size = len(word[end - 1].encode("utf-8", "replace"))
             score, tokens = forward[end - 1]
             best = (score + floor * size, tokens - size)
-            for start in range(max(0, end - longest), end):
-                own = scores.get(word[start:end])
+            for start in range(end - 1, -1, -1):
+                own = endings.get(word[start:end], False)
+                if own is False:  # no piece ends like this, so no longer one does
+                    break
                 if own is not None:
                     score, tokens = forward[start]
                     best = max(best, (score + own, tokens - 1))
@@ -115,6 +127,7 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
+        endings = piece_endings(scores)
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
@@ -123,7 +136,7 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
                 if len(known) + len(unseen) > MAX_CACHED_WORDS:
                     known.clear()
                     unseen = set().union(*texts)
-                known.update(count_words(unseen, scores))
+                known.update(count_words(unseen, scores, endings))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(map(len, texts), pa.int64()),
                      pa.array([sum(map(known.__getitem__, t)) for t in texts], pa.int64())],
