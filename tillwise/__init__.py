@@ -2,7 +2,7 @@
 
 Invoice lines are cleaned and rolled up into a daily SKU-by-country panel
 with calendar and rolling features; a boosted-tree demand model is fitted
-with MLlib; a grid of candidate prices is scored to recommend the most
+on all of its rows; a grid of candidate prices is scored to recommend the most
 profitable price per series; and recommendations are backtested against
 median historical prices on a trailing holdout.
 """
