@@ -70,3 +70,17 @@ def test_bins_hold_about_equal_shares_of_all_rows(spark):
     edges = B.bin_edges(rows, 1, 20)[0]
     shares = np.bincount(np.searchsorted(edges, np.arange(60_000.0) ** 2))
     assert len(shares) == 20 and abs(shares - 3000).max() < 150
+
+
+def test_levels_start_no_more_tasks_than_run_at_once(spark):
+    sc = spark.sparkContext
+    rows = spark.range(0, 4000, 1, 40).select(F.array(F.col("id") % 50.0).alias("x"), (F.col("id") % 7.0).alias("y"))
+    sc.setJobGroup("few tasks", "fit")
+    try:
+        B.fit_trees(rows.withColumn("x", array_to_vector("x")), "x", "y", "p", SMALL)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup("few tasks")))
+    ran = [s.numTasks for s in map(tracker.getStageInfo, last_job.stageIds) if s and s.numCompletedTasks]
+    assert ran and max(ran) <= sc.defaultParallelism < 40
