@@ -1,7 +1,9 @@
 """Physical plans: no Python in the relational core, filters reach the scan, few shuffles."""
 
 from conftest import sf_dir
+from helpers import lines_frame
 from tillwise import jobs
+from tillwise.plans.incremental import DailyPanelStore
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -35,3 +37,13 @@ def test_price_search_plan_is_jvm_only(spark):
     ctx = jobs.P.latest_context(daily, jobs.D.sku_price_stats(daily))
     plan = _plan(jobs.P.recommend_prices(ctx, scorer))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_stored_partials_are_shuffled_once_for_sums_and_daily_rows(spark, scratch_dir):
+    store = DailyPanelStore(spark, scratch_dir)
+    store.initialise(lines_frame(spark, [(str(i), "A", 1, f"2022-01-{i:02} 10:00:00", 2.0, "X") for i in range(1, 9)]))
+    top = jobs.D.top_countries_from_partials(store.partials())
+    for derive in (jobs.D.daily_from_partials, jobs.D.panel_from_partials):
+        plan = _plan(derive(store.partials(), top).select("StockCode", "date", "qty"))
+        of_daily = plan.split("BroadcastExchange")[0]
+        assert of_daily.count("Exchange hashpartitioning") == 1, plan
