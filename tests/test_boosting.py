@@ -84,3 +84,20 @@ def test_levels_start_no_more_tasks_than_run_at_once(spark):
     last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup("few tasks")))
     ran = [s.numTasks for s in map(tracker.getStageInfo, last_job.stageIds) if s and s.numCompletedTasks]
     assert ran and max(ran) <= sc.defaultParallelism < 40
+
+
+def test_only_the_smaller_side_of_a_split_is_summed():
+    rng = np.random.default_rng(7)
+    codes, residuals = rng.integers(0, 50, (2, 5000)).astype(np.uint8), rng.integers(-999, 999, 5000).astype(np.int32)
+    split = B.level_of(np.array([1]), np.array([9]), B.shared_bytes([np.arange(49.0)] * 2))
+    summed = B.smaller_sides(np.bincount(B.nodes_of(codes, [split])))
+    found = B.residual_sums(codes, residuals, [split], summed)
+    assert found[1, 0].sum() == (codes[1] <= 9).sum() < 2500
+    both = B.with_other_sides(found, B.residual_sums(codes, residuals, []), summed)
+    assert (both == B.residual_sums(codes, residuals, [split])).all()
+
+
+def test_features_may_be_an_array(spark):
+    rows = spark.range(0, 400, 1, 2).select(F.array(F.col("id") % 50.0).alias("x"), (F.col("id") % 7.0).alias("y"))
+    plain, vectors = (B.fit_trees(r, "x", "y", "p", SMALL) for r in (rows, rows.withColumn("x", array_to_vector("x"))))
+    assert plain.getOrDefault("trees") == vectors.getOrDefault("trees")
