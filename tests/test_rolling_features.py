@@ -3,6 +3,9 @@
 import math
 
 from helpers import daily_frame
+from pyspark.sql import functions as F
+
+from tillwise.operators import daily as D
 
 SERIES = [
     ("2024-01-01", 1, 2, 1.0, 2.0, 0.0),
@@ -32,3 +35,12 @@ def test_rolling_is_per_series(spark):
     got = {(r["Country_top"], str(r["date"])): r for r in daily_frame(spark, rows).collect()}
     assert got[("UK", "2024-01-03")]["rolling_qty_7"] == 2.0
     assert got[("FR", "2024-01-02")]["rolling_price_change_7"] == 0.0
+
+
+def test_tasks_keep_their_size_when_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(D, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).select((F.col("id") % 300).cast("string").alias("StockCode"), "id")
+    dealt = D.dealt_by_sku(rows)
+    assert dealt.rdd.getNumPartitions() == 100
+    tasks = dealt.select("StockCode", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == 300
