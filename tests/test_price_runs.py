@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillwise import jobs, schemas
 from tillwise.config import Settings
 from tillwise.operators import backtest as B
 from tillwise.operators import daily as D
+from tillwise.operators import demand as M
 from tillwise.operators import uncertainty as U
 from tillwise.plans import price_runs as PR
 
@@ -56,6 +58,19 @@ def test_runs_side_by_side(spark):
     assert 0 < units[1] <= units[0]
 
 
+def test_both_models_are_fitted_at_the_same_time(spark, monkeypatch):
+    fit, together = M.fit_demand_model, threading.Barrier(2, timeout=120)
+
+    def once_both_have_begun(*args):
+        together.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(M, "fit_demand_model", once_both_have_begun)
+    for job in (jobs.recommend_net_of_cancellations,):
+        jobs.forget_session_results()
+        assert job(spark, sf_dir("sf0.001"), FAST).count()
+
+
 def test_the_latest_earlier_proposal_is_in_force(spark):
     rng = random.Random(9)
     holdout = [(s, c, d(f"2024-01-{day:02}"), 1) for s in "AB" for c in ("UK", "Other") for day in range(1, 20)]
