@@ -66,7 +66,7 @@ def test_both_models_are_fitted_at_the_same_time(spark, monkeypatch):
         return fit(*args)
 
     monkeypatch.setattr(M, "fit_demand_model", once_both_have_begun)
-    for job in (jobs.recommend_net_of_cancellations, jobs.recommendation_stability):
+    for job in (jobs.recommend_net_of_cancellations, jobs.recommendation_stability, jobs.demand_model_comparison):
         jobs.forget_session_results()
         assert job(spark, sf_dir("sf0.001"), FAST).count()
 
